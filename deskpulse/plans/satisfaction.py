@@ -354,3 +354,14 @@ SURVEY_COMMENT_SEARCH_SQL = q.with_ctes(q.SURVEYS_ONCE) + """
 SELECT id AS survey_id, tickets_id, satisfaction, comment
 FROM surveys_once
 WHERE satisfaction IS NOT NULL AND comment IS NOT NULL AND contains(lower(comment), 'demora')"""
+
+SATISFACTION_STREAM_BY_AREA_SQL = q.with_ctes(
+    *q.SURVEY_CTES, q.selected_surveys("t.date IS NOT NULL")
+) + """SELECT area, count(*) AS total, avg(CAST(satisfaction AS DOUBLE)) AS media
+FROM selected GROUP BY area"""
+
+DAILY_ANSWERED_SURVEYS_SQL = q.with_ctes(q.SURVEYS_ONCE) + """
+SELECT CAST(date_answered AS DATE) AS day, count(*) AS answered,
+       avg(CAST(satisfaction AS DOUBLE)) AS media
+FROM surveys_once WHERE satisfaction IS NOT NULL AND date_answered IS NOT NULL
+GROUP BY 1"""

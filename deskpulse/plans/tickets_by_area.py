@@ -166,6 +166,22 @@ def approx_tickets_by_area(tables: HelpdeskTables | ReportInputs,
     return counts.select("grupo_requisitante", "categoria_nivel2", "qtde_chamados_est")
 
 
+def approx_distinct_requesters_by_area(tables: HelpdeskTables | ReportInputs,
+                                       rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct requesters per area over all live tickets (any date).
+
+    Requesters are the non-NULL users of role-1 links, without user checks
+    (the anonymous user 0 included).  Sketches are built per partition and
+    merged, so the gateway account's many links never meet in one task.
+    """
+    inp = _inputs(tables)
+    t = inp.with_area(inp.tickets(), "left").select("ticket_id", inp.area_text().alias("area"))
+    links = inp.requester_links()
+    rows = t.join(links, t["ticket_id"] == links["tickets_id"], "inner")
+    return rows.groupBy("area").agg(
+        F.approx_count_distinct("users_id", rsd=rsd).cast("double").alias("requesters_est"))
+
+
 def area_share_within_group(tables: HelpdeskTables | ReportInputs,
                             start: object = DEFAULT_START, end: object = DEFAULT_END,
                             status: object = CLOSED_STATUS) -> DataFrame:
@@ -361,3 +377,103 @@ TICKETS_BY_AREA_SQL = q.with_ctes(
 ) + """SELECT group_name AS grupo_requisitante, area AS categoria_nivel2,
        count(DISTINCT ticket_id) AS qtde_chamados
 FROM report_rows GROUP BY groups_id, group_name, area"""
+
+_REPORT_SELECT = """SELECT group_name AS grupo_requisitante, area AS categoria_nivel2,
+       count(DISTINCT ticket_id) AS qtde_chamados
+FROM report_rows GROUP BY groups_id, group_name, area"""
+
+TICKETS_BY_AREA_WHOLE_DAY_SQL = q.with_ctes(
+    *q.REPORT_CTES,
+    q.report_rows("t.status = 6 AND t.date >= TIMESTAMP '2025-01-01 00:00:00' "
+                  "AND t.date < TIMESTAMP '2026-01-01 00:00:00'"),
+) + _REPORT_SELECT
+
+OPEN_BACKLOG_BY_AREA_SQL = q.with_ctes(
+    *q.REPORT_CTES, q.report_rows(f"t.status IN (1, 2, 3, 4) AND {q.in_range('t.date')}")
+) + _REPORT_SELECT
+
+MONTH_TO_DATE_TICKETS_BY_AREA_SQL = q.with_ctes(
+    *q.REPORT_CTES,
+    q.report_rows(f"t.status = 6 AND {q.in_range('t.date', '2026-03-01', '2026-03-15')}"),
+) + _REPORT_SELECT
+
+TICKETS_BY_AREA_ALL_STATUSES_SQL = q.with_ctes(
+    *q.REPORT_CTES,
+    q.report_rows(f"t.status IS NOT NULL AND {q.in_range('t.date')}", ", t.status"),
+) + """SELECT status, group_name AS grupo_requisitante, area AS categoria_nivel2,
+       count(DISTINCT ticket_id) AS qtde_chamados
+FROM report_rows GROUP BY status, groups_id, group_name, area"""
+
+TICKETS_BY_AREA_MONTHLY_SQL = q.with_ctes(
+    *q.REPORT_CTES,
+    q.report_rows("t.status = 6 AND t.date IS NOT NULL",
+                  ", CAST(date_trunc('month', t.date) AS DATE) AS month"),
+) + """SELECT month, group_name AS grupo_requisitante, area AS categoria_nivel2,
+       count(DISTINCT ticket_id) AS qtde_chamados
+FROM report_rows GROUP BY month, groups_id, group_name, area"""
+
+_GROUP_AREA_COUNTS = q.with_ctes(
+    *q.REPORT_CTES,
+    q.report_rows(f"t.status = 6 AND {q.in_range('t.date')}"),
+    """counts AS (
+  SELECT groups_id, group_name AS grupo_requisitante, area AS categoria_nivel2,
+         count(DISTINCT ticket_id) AS qtde_chamados
+  FROM report_rows GROUP BY groups_id, group_name, area
+)""",
+)
+
+AREA_SHARE_WITHIN_GROUP_SQL = _GROUP_AREA_COUNTS + """
+SELECT groups_id, grupo_requisitante, categoria_nivel2, qtde_chamados,
+       qtde_chamados / sum(qtde_chamados) OVER (PARTITION BY groups_id) AS share
+FROM counts"""
+
+TOP_AREAS_PER_GROUP_SQL = _GROUP_AREA_COUNTS + """
+SELECT groups_id, grupo_requisitante, CAST(rank AS INTEGER) AS rank, categoria_nivel2,
+       qtde_chamados
+FROM (SELECT *, row_number() OVER (PARTITION BY groups_id
+             ORDER BY qtde_chamados DESC, categoria_nivel2 ASC) AS rank FROM counts) r
+WHERE rank <= 3"""
+
+TOP_REQUESTERS_PER_GROUP_SQL = q.with_ctes(
+    *q.REPORT_CTES, q.report_rows(q.in_range("t.date"), ", p.users_id")
+) + """SELECT groups_id, CAST(rank AS INTEGER) AS rank, users_id, tickets FROM (
+  SELECT groups_id, users_id, tickets,
+         row_number() OVER (PARTITION BY groups_id ORDER BY tickets DESC, users_id) AS rank
+  FROM (SELECT groups_id, users_id, count(DISTINCT ticket_id) AS tickets
+        FROM report_rows GROUP BY groups_id, users_id) x
+) r WHERE rank <= 5"""
+
+GROUP_TICKET_TOTALS_SQL = q.with_ctes(
+    *q.REPORT_CTES, q.report_rows(f"t.status = 6 AND {q.in_range('t.date')}")
+) + """SELECT groups_id, group_name AS grupo_requisitante, count(DISTINCT ticket_id) AS tickets
+FROM report_rows GROUP BY groups_id, group_name"""
+
+AREA_TICKET_TOTALS_SQL = q.with_ctes(q.WALK, q.AREA_MAP) + f"""
+SELECT coalesce(am.l2_name, {q.FALLBACK_SQL}) AS categoria_nivel2, count(DISTINCT t.id) AS tickets
+FROM tickets t LEFT JOIN area_map am ON am.cat_id = t.itilcategories_id
+WHERE t.is_deleted = 0 AND t.status = 6 AND {q.in_range('t.date')}
+GROUP BY 1"""
+
+COUNTED_REQUESTERS_SQL = q.with_ctes(q.MAIN_GROUP, q.COUNTED_USERS) + """
+SELECT DISTINCT p.tickets_id, p.users_id, cu.groups_id, cu.group_name
+FROM participants p JOIN counted_users cu ON cu.users_id = p.users_id
+WHERE p.type = 1 AND p.tickets_id IS NOT NULL"""
+
+USER_MAIN_GROUP_SQL = q.with_ctes(q.MAIN_GROUP) + "SELECT users_id, groups_id FROM main_group"
+
+TICKET_AREA_LOOKUP_SQL = q.with_ctes(q.WALK, q.AREA_MAP) + f"""
+SELECT t.id AS ticket_id, t.itilcategories_id, am.l2_id,
+       coalesce(am.l2_name, {q.FALLBACK_SQL}) AS area
+FROM tickets t LEFT JOIN area_map am ON am.cat_id = t.itilcategories_id"""
+
+REPORT_ROW_TOTAL_SQL = q.with_ctes(
+    *q.REPORT_CTES, q.BLOCKED, q.SURVEYS_ONCE,
+    q.report_rows(f"t.status = 6 AND {q.in_range('t.date')}"),
+    q.selected_surveys(q.in_range("t.date")),
+) + """SELECT 'tickets_by_area' AS report,
+       (SELECT count(*) FROM (SELECT DISTINCT groups_id, area FROM report_rows)) AS total
+UNION ALL
+SELECT 'satisfaction_detail',
+       (SELECT count(*) FROM selected WHERE area = 'ORVANTE > TECNOLOGIA')"""
+
+BLOCKED_TICKETS_SQL = q.with_ctes(q.BLOCKED) + "SELECT ticket_id FROM blocked"
