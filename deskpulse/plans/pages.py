@@ -58,10 +58,16 @@ def page_info(df: DataFrame, page: object, size: int = PAGE_SIZE) -> DataFrame:
         "number int, num_pages int, has_previous boolean, has_next boolean, total bigint")
 
 
-TICKET_ORDER = [F.col("grupo_requisitante").asc(), F.col("qtde_chamados").desc(),
-                F.col("categoria_nivel2").asc()]
-SURVEY_ORDER = [F.col("categoria_nivel2").asc(), F.col("ticket_id").asc(),
-                F.col("nota_satisfacao").asc(), F.col("comentario_satisfacao").asc()]
+def ticket_order() -> list[Column]:
+    """Group name, count descending, area: the tickets report's page order."""
+    return [F.col("grupo_requisitante").asc(), F.col("qtde_chamados").desc(),
+            F.col("categoria_nivel2").asc()]
+
+
+def survey_order() -> list[Column]:
+    """Area, ticket id, score, comment: the satisfaction report's page order."""
+    return [F.col("categoria_nivel2").asc(), F.col("ticket_id").asc(),
+            F.col("nota_satisfacao").asc(), F.col("comentario_satisfacao").asc()]
 
 
 def tickets_by_area_page(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
@@ -71,7 +77,7 @@ def tickets_by_area_page(tables: HelpdeskTables | ReportInputs, start: object =
     report = group_area_counts(_inputs(tables), parse_date(start, "start"),
                                parse_date(end, "end"), parse_statuses(status))
     report = report.select(*REPORT_COLUMNS)
-    rows, number, num_pages, total = page_rows(report, TICKET_ORDER, page, size)
+    rows, number, num_pages, total = page_rows(report, ticket_order(), page, size)
     return rows.select(
         "row_number", F.lit(number).cast("int").alias("page_number"),
         F.lit(num_pages).cast("int").alias("num_pages"), F.lit(total).cast("bigint").alias("total"),
@@ -85,7 +91,7 @@ def satisfaction_page(tables: HelpdeskTables | ReportInputs, start: object = DEF
     """One page of an area's selected surveys with the web table's display columns."""
     detail = satisfaction_rows(_inputs(tables), parse_date(start, "start"),
                                parse_date(end, "end"), area)
-    rows, number, num_pages, _ = page_rows(detail, SURVEY_ORDER, page, size)
+    rows, number, num_pages, _ = page_rows(detail, survey_order(), page, size)
     return rows.select(
         "row_number", F.lit(number).cast("int").alias("page_number"),
         F.lit(num_pages).cast("int").alias("num_pages"), "ticket_id", "nota_satisfacao",
