@@ -236,7 +236,8 @@ def validate_surveys(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshots and exports.
 def load_helpdesk_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot.load_helpdesk_snapshot(_t(spark, root), run_folder(spark, "snapshot"))
+    return snapshot.load_helpdesk_snapshot(read_parquet_tables(spark, root, verify=True),
+                                           run_folder(spark, "snapshot"))
 
 
 def partition_tickets_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.constants import AREA_LEVEL
 
+# Parent moves made in one pipelined stage before checking that every chain
+# ended; deeper trees fall back to the recursive expressions.
+CLIMB_STEPS = 8
+
 # One row per category per node visited while climbing towards the first
 # node of the wanted stored level.  The seed is the category itself; each
 # step moves rows that have not found the level yet to their parent.  A
@@ -71,8 +75,8 @@ def ancestor_walk(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
     )
 
 
-def area_map(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
-    """One row per category: cat_id, l2_id, l2_name of its nearest `level` node.
+def area_map_recursive(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
+    """The area map from the full recursive walk (any depth).
 
     The walk leaves at most one row per category with a non-NULL area, so
     MAX simply picks it; roots, orphans and chains without such a node get
@@ -84,6 +88,78 @@ def area_map(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
     )
 
 
+def _nodes(categories: DataFrame) -> DataFrame:
+    return categories.select(
+        F.col("id").alias("n_id"), F.col("itilcategories_id").alias("n_parent"),
+        F.col("level").alias("n_level"), F.col("completename").alias("n_path"),
+        F.col("name").alias("n_name"))
+
+
+def climb(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STEPS
+          ) -> DataFrame:
+    """The area map after at most `steps` parent moves: cat_id, l2_id, l2_name, frontier.
+
+    Each step is one hash join of the rows still climbing with the category
+    table, so the whole climb is a single pipelined stage over a broadcast
+    of the (fixed-size) tree.  `frontier` is the next parent id to inspect;
+    it is NULL once the climb found its node or left the tree, so a non-NULL
+    frontier that names an existing row means the chain is deeper than
+    `steps`.
+    """
+    nodes = _nodes(categories)
+    hit = F.col("n_level") == F.lit(level)
+    cur = nodes.select(
+        F.col("n_id").alias("cat_id"),
+        F.when(hit, F.col("n_id")).alias("l2_id"),
+        F.when(hit, F.col("n_path")).alias("l2_name"),
+        F.when(~F.coalesce(hit, F.lit(False)), F.col("n_parent")).alias("frontier"))
+    for _ in range(steps):
+        j = cur.join(nodes, cur["frontier"] == nodes["n_id"], "left")
+        found = F.col("n_id").isNotNull() & F.coalesce(hit, F.lit(False))
+        cur = j.select(
+            "cat_id",
+            F.when(found, F.col("n_id")).otherwise(F.col("l2_id")).alias("l2_id"),
+            F.when(found, F.col("n_path")).otherwise(F.col("l2_name")).alias("l2_name"),
+            F.when(F.col("n_id").isNotNull() & ~found, F.col("n_parent")).alias("frontier"))
+    return cur
+
+
+def unfinished(frontier_rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows whose frontier still names an existing category."""
+    nodes = _nodes(categories).select("n_id")
+    pending = frontier_rows.where(F.col("frontier").isNotNull())
+    return pending.join(nodes, pending["frontier"] == nodes["n_id"], "left_semi")
+
+
+def checked_area_map(categories: DataFrame, level: int = AREA_LEVEL,
+                     steps: int = CLIMB_STEPS) -> tuple[DataFrame, int]:
+    """(area map, number of categories), with one small job over the tree.
+
+    The job counts the categories and the chains the bounded climb left
+    unfinished; when there are any, the recursive walk is used instead, so
+    the result never depends on `steps`.
+    """
+    fast = climb(categories, level, steps)
+    ids = _nodes(categories).select("n_id")
+    probe = fast.join(ids, fast["frontier"] == ids["n_id"], "left")
+    stats = probe.agg(F.count(F.lit(1)).alias("rows"),
+                      F.count("n_id").alias("pending")).first()
+    amap = fast.drop("frontier") if stats["pending"] == 0 else area_map_recursive(
+        categories, level)
+    return amap, int(stats["rows"])
+
+
+def area_map(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STEPS
+             ) -> DataFrame:
+    """One row per category: cat_id, l2_id, l2_name of its nearest `level` node.
+
+    The stored level is trusted even where it is not the true depth; a NULL
+    level never matches.  Roots, orphans (a missing parent ends the climb)
+    and chains without such a node get NULL in both columns.
+    """
+    return checked_area_map(categories, level, steps)[0]
+
+
 def area_map_at_level(categories: DataFrame, level: int = 3) -> DataFrame:
     """The area map for another stored level: cat_id, target_id, target_name."""
     return area_map(categories, level).select(
@@ -104,9 +180,45 @@ def closure_with_names(categories: DataFrame) -> DataFrame:
     )
 
 
+def closure_bounded(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
+    """The closure built from `steps` joins unioned together, plus the last frontier.
+
+    Columns as `closure_with_names`, and `frontier`: on rows at distance
+    `steps`, the ancestor's parent id (the chain may continue there).
+    """
+    nodes = _nodes(categories)
+    seed = nodes.select(F.col("n_id").alias("cat_id"), F.col("n_id").alias("ancestor_id"),
+                        F.lit(0).alias("distance"), F.col("n_level").alias("ancestor_level"),
+                        F.col("n_name").alias("ancestor_name"),
+                        F.col("n_parent").alias("next_parent"))
+    layers = [seed]
+    cur = seed
+    for _ in range(steps):
+        j = cur.join(nodes, cur["next_parent"] == nodes["n_id"], "inner")
+        cur = j.select("cat_id", F.col("n_id").alias("ancestor_id"),
+                       (F.col("distance") + 1).alias("distance"),
+                       F.col("n_level").alias("ancestor_level"),
+                       F.col("n_name").alias("ancestor_name"),
+                       F.col("n_parent").alias("next_parent"))
+        layers.append(cur)
+    out = layers[0]
+    for layer in layers[1:]:
+        out = out.unionByName(layer)
+    return out.withColumn("frontier", F.when(F.col("distance") == steps,
+                                             F.col("next_parent")))
+
+
+def closure(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
+    """The closure with names: bounded joins when the tree is shallow enough, else recursion."""
+    fast = closure_bounded(categories, steps)
+    if unfinished(fast, categories).isEmpty():
+        return fast.drop("frontier")
+    return closure_with_names(categories)
+
+
 def category_closure(categories: DataFrame) -> DataFrame:
     """All ancestor–descendant pairs: cat_id, ancestor_id, distance, ancestor_level."""
-    return closure_with_names(categories).select(
+    return closure(categories).select(
         "cat_id", "ancestor_id", "distance", "ancestor_level"
     )
 

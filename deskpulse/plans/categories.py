@@ -48,7 +48,7 @@ def category_closure(tables: HelpdeskTables | ReportInputs) -> DataFrame:
 
 
 def _chain_ends(categories: DataFrame) -> DataFrame:
-    return hierarchy.chain_ends(hierarchy.closure_with_names(categories))
+    return hierarchy.chain_ends(hierarchy.closure(categories))
 
 
 def orphan_categories(tables: HelpdeskTables | ReportInputs) -> DataFrame:
@@ -77,7 +77,7 @@ def category_level_mismatches(tables: HelpdeskTables | ReportInputs) -> DataFram
 def category_path_rebuild(tables: HelpdeskTables | ReportInputs) -> DataFrame:
     """Each category's path rebuilt from names and parent links, compared with the stored one."""
     cats = _inputs(tables).tables.categories
-    closure = hierarchy.closure_with_names(cats)
+    closure = hierarchy.closure(cats)
     names = F.sort_array(F.collect_list(F.struct("distance", "ancestor_name")), asc=False)
     paths = closure.groupBy("cat_id").agg(
         F.array_join(F.transform(names, lambda x: x["ancestor_name"]), " > ")

@@ -62,19 +62,23 @@ class ReportInputs:
         self.blocking_roles = tuple(blocking_roles)
         self.fallback = fallback
 
+    @cached_property
+    def _checked_map(self) -> tuple[DataFrame, int]:
+        return hierarchy.checked_area_map(self.tables.categories, self.level)
+
     @cached_property
     def broadcast_areas(self) -> bool:
         """Whether the area map is small enough to broadcast.
 
-        The map has exactly one row per category, so the row count of the
-        category table bounds it.
+        The map has exactly one row per category; the row count is measured
+        by the same small job that checks the climb.
         """
-        return self.tables.categories.count() <= MAX_BROADCAST_ROWS
+        return self._checked_map[1] <= MAX_BROADCAST_ROWS
 
     @cached_property
     def area_map(self) -> DataFrame:
         """cat_id, l2_id, l2_name for every category."""
-        return hierarchy.area_map(self.tables.categories, self.level)
+        return self._checked_map[0]
 
     def with_area(self, tickets: DataFrame, how: str = "left",
                   areas: Iterable[str] | None = None) -> DataFrame:
