@@ -248,3 +248,9 @@ def partition_tickets_by_month(spark: SparkSession, root: str) -> DataFrame:
 def export_satisfaction_all_areas(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_satisfaction_all_areas(_t(spark, root),
                                                  run_folder(spark, "satisfaction_csv"))
+
+
+def export_tickets_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tickets-by-area CSV and return its lines as written."""
+    path = exports.export_tickets_by_area(_t(spark, root), run_folder(spark, "tickets_csv"))
+    return spark.read.option("lineSep", "\n").text(path)
