@@ -254,3 +254,31 @@ def export_tickets_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Write the tickets-by-area CSV and return its lines as written."""
     path = exports.export_tickets_by_area(_t(spark, root), run_folder(spark, "tickets_csv"))
     return spark.read.option("lineSep", "\n").text(path)
+
+
+def tickets_by_area_collated(spark: SparkSession, root: str) -> DataFrame:
+    return tba.tickets_by_area_collated(_t(spark, root))
+
+
+def ticket_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import models
+
+    return models.ticket_volume_forecast(_t(spark, root))
+
+
+def low_score_predictor(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import models
+
+    return models.low_score_predictor(_t(spark, root))
+
+
+def ticket_area_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import models
+
+    return models.ticket_area_classifier(_t(spark, root))
+
+
+def comment_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import models
+
+    return models.comment_topic_clusters(_t(spark, root))

@@ -477,3 +477,27 @@ SELECT 'satisfaction_detail',
        (SELECT count(*) FROM selected WHERE area = 'ORVANTE > TECNOLOGIA')"""
 
 BLOCKED_TICKETS_SQL = q.with_ctes(q.BLOCKED) + "SELECT ticket_id FROM blocked"
+
+
+def tickets_by_area_collated(tables: HelpdeskTables | ReportInputs,
+                             start: object = DEFAULT_START, end: object = DEFAULT_END,
+                             status: object = CLOSED_STATUS,
+                             collation: str = "UNICODE_CI_AI_RTRIM") -> DataFrame:
+    """The report with area paths compared under a database-style collation.
+
+    Paths that differ only by case, accents (composed or decomposed) or
+    trailing spaces form one row, as they would under a case- and
+    accent-insensitive collation.  categoria_nivel2 shows the binary-smallest
+    spelling and `variants` lists every spelling merged into the row.  Each
+    ticket has one area, so a merged count is the sum of its variants'.
+    """
+    rows = report_links(tables, parse_date(start, "start"), parse_date(end, "end"),
+                        parse_statuses(status))
+    binary = F.collate(F.col("area"), "UTF8_BINARY")
+    agg = rows.groupBy("groups_id", "group_name",
+                       F.collate(F.col("area"), collation).alias("area_key")).agg(
+        F.countDistinct("ticket_id").alias("qtde_chamados"),
+        F.min(binary).alias("categoria_nivel2"),
+        F.array_sort(F.collect_set(binary)).alias("variants"))
+    return agg.select(F.col("group_name").alias("grupo_requisitante"), "categoria_nivel2",
+                      "qtde_chamados", "variants")
