@@ -124,29 +124,43 @@ def climb(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STE
     return cur
 
 
-def unfinished(frontier_rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Rows whose frontier still names an existing category."""
-    nodes = _nodes(categories).select("n_id")
-    pending = frontier_rows.where(F.col("frontier").isNotNull())
-    return pending.join(nodes, pending["frontier"] == nodes["n_id"], "left_semi")
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived relation to the shared checkpoint folder and read it from there.
+
+    Later joins read the written rows instead of recomputing their lineage,
+    and the copy survives the loss of an executor.  The rows are cached
+    while the checkpoint is written, so they are computed once.  Without a
+    checkpoint folder the relation stays lazy.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    cached = df.persist()
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
+
+
+def _pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows with a count of those whose frontier names an existing category."""
+    ids = _nodes(categories).select("n_id")
+    probe = rows.join(ids, rows["frontier"] == ids["n_id"], "left")
+    return probe.agg(F.count(F.lit(1)).alias("rows"), F.count("n_id").alias("pending"))
 
 
 def checked_area_map(categories: DataFrame, level: int = AREA_LEVEL,
                      steps: int = CLIMB_STEPS) -> tuple[DataFrame, int]:
-    """(area map, number of categories), with one small job over the tree.
+    """(area map, number of categories).
 
-    The job counts the categories and the chains the bounded climb left
-    unfinished; when there are any, the recursive walk is used instead, so
-    the result never depends on `steps`.
+    The bounded climb is written once to the checkpoint folder; one small
+    job then counts the categories and the chains left unfinished.  When
+    there are any, the recursive walk is used instead, so the result never
+    depends on `steps`.
     """
-    fast = climb(categories, level, steps)
-    ids = _nodes(categories).select("n_id")
-    probe = fast.join(ids, fast["frontier"] == ids["n_id"], "left")
-    stats = probe.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count("n_id").alias("pending")).first()
-    amap = fast.drop("frontier") if stats["pending"] == 0 else area_map_recursive(
-        categories, level)
-    return amap, int(stats["rows"])
+    fast = materialize(climb(categories, level, steps))
+    stats = _pending(fast, categories).first()
+    if stats["pending"] == 0:
+        return fast.drop("frontier"), int(stats["rows"])
+    return materialize(area_map_recursive(categories, level)), int(stats["rows"])
 
 
 def area_map(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STEPS
@@ -210,10 +224,10 @@ def closure_bounded(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFram
 
 def closure(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
     """The closure with names: bounded joins when the tree is shallow enough, else recursion."""
-    fast = closure_bounded(categories, steps)
-    if unfinished(fast, categories).isEmpty():
+    fast = materialize(closure_bounded(categories, steps))
+    if _pending(fast, categories).first()["pending"] == 0:
         return fast.drop("frontier")
-    return closure_with_names(categories)
+    return materialize(closure_with_names(categories))
 
 
 def category_closure(categories: DataFrame) -> DataFrame:

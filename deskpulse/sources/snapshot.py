@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.scalar import month_start
@@ -21,19 +21,18 @@ def load_helpdesk_snapshot(tables: HelpdeskTables, target: str,
     """Copy each table, conformed to its declared schema, to `target/<name>`.
 
     A source with a missing or mistyped column fails before anything is
-    written.  Rows read are counted by an observation on the write itself
-    (no second scan of the source); rows written are counted from the
-    written files.  Returns table_name, rows_read, rows_written.
+    written.  Rows read are counted on the source (for Parquet the count
+    reads only file footers); rows written are counted from the written
+    files.  Returns table_name, rows_read, rows_written.
     """
     names = list(names)
     frames = {name: tables.table(name) for name in names}
     spark = next(iter(frames.values())).sparkSession
     counts = []
     for name, df in frames.items():
-        obs = Observation(f"read_{name}")
         path = f"{target.rstrip('/')}/{name}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows_read = obs.get["rows"]
+        rows_read = df.count()
+        df.write.mode("overwrite").parquet(path)
         rows_written = spark.read.parquet(path).count()
         counts.append((name, rows_read, rows_written))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
