@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.constants import AREA_LEVEL
+from deskpulse.session import materialize
 
 # Parent moves made in one pipelined stage before checking that every chain
 # ended; deeper trees fall back to the recursive expressions.
@@ -124,22 +125,6 @@ def climb(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STE
     return cur
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived relation to the shared checkpoint folder and read it from there.
-
-    Later joins read the written rows instead of recomputing their lineage,
-    and the copy survives the loss of an executor.  The rows are cached
-    while the checkpoint is written, so they are computed once.  Without a
-    checkpoint folder the relation stays lazy.
-    """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    cached = df.persist()
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
-
-
 def _pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows with a count of those whose frontier names an existing category."""
     ids = _nodes(categories).select("n_id")

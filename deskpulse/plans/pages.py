@@ -26,7 +26,9 @@ from deskpulse.constants import (
 )
 from deskpulse.functions.params import parse_date, parse_statuses, resolve_page
 from deskpulse.functions.scalar import comment_preview, ticket_link
+from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
+from deskpulse.session import materialize
 from deskpulse.plans.satisfaction import satisfaction_rows
 from deskpulse.plans.tickets_by_area import REPORT_COLUMNS, group_area_counts
 from deskpulse.sources.tables import HelpdeskTables
@@ -38,7 +40,12 @@ def _inputs(tables: HelpdeskTables | ReportInputs) -> ReportInputs:
 
 def page_rows(df: DataFrame, order: list[Column], page: object, size: int = PAGE_SIZE
               ) -> tuple[DataFrame, int, int, int]:
-    """(rows of the page with row_number, page number, page count, total)."""
+    """(rows of the page with row_number, page number, page count, total).
+
+    The result is written once to the checkpoint folder; the total and the
+    page both read the written rows, so the report is computed only once.
+    """
+    df = materialize(df)
     total = df.count()
     number, num_pages = resolve_page(page, total, size)
     offset = (number - 1) * size
@@ -97,3 +104,49 @@ def satisfaction_page(tables: HelpdeskTables | ReportInputs, start: object = DEF
         F.lit(num_pages).cast("int").alias("num_pages"), "ticket_id", "nota_satisfacao",
         comment_preview(F.col("comentario_satisfacao"), width).alias("comentario_exibido"),
         ticket_link(F.col("ticket_id"), base_url).alias("ticket_link"))
+
+
+def _page_sql(ctes: str, rows: str, order: str, requested: int, columns: str) -> str:
+    return ctes + f""",
+ordered AS (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM ({rows}) r),
+info AS (
+  SELECT count(*) AS total, CAST(greatest(1, ceil(count(*) / 100.0)) AS INTEGER) AS num_pages
+  FROM ordered
+),
+chosen AS (
+  SELECT total, num_pages,
+         CASE WHEN {requested} < 1 OR {requested} > num_pages THEN num_pages
+              ELSE {requested} END AS page
+  FROM info
+)
+SELECT o.rn AS row_number, CAST(c.page AS INTEGER) AS page_number, c.num_pages, {columns}
+FROM ordered o, chosen c
+WHERE o.rn > (c.page - 1) * 100 AND o.rn <= c.page * 100"""
+
+
+TICKETS_BY_AREA_PAGE_SQL = _page_sql(
+    q.with_ctes(*q.REPORT_CTES, q.report_rows(f"t.status = 6 AND {q.in_range('t.date')}")
+                ).rstrip("\n"),
+    """SELECT group_name AS grupo_requisitante, area AS categoria_nivel2,
+              count(DISTINCT ticket_id) AS qtde_chamados
+       FROM report_rows GROUP BY groups_id, group_name, area""",
+    "grupo_requisitante, qtde_chamados DESC, categoria_nivel2",
+    2,
+    "c.total, o.grupo_requisitante, o.categoria_nivel2, o.qtde_chamados",
+)
+
+SATISFACTION_PAGE_SQL = _page_sql(
+    q.with_ctes(*q.SURVEY_CTES, q.selected_surveys(q.in_range("t.date"))).rstrip("\n"),
+    """SELECT ticket_id, area AS categoria_nivel2, satisfaction AS nota_satisfacao,
+              comment AS comentario_satisfacao
+       FROM selected WHERE area = 'ORVANTE > TECNOLOGIA'""",
+    "categoria_nivel2 NULLS FIRST, ticket_id NULLS FIRST, nota_satisfacao NULLS FIRST, "
+    "comentario_satisfacao NULLS FIRST",
+    1,
+    """o.ticket_id, o.nota_satisfacao,
+       CASE WHEN o.comentario_satisfacao IS NULL OR o.comentario_satisfacao = '' THEN '—'
+            WHEN length(o.comentario_satisfacao) > 50
+              THEN substring(o.comentario_satisfacao, 1, 49) || '…'
+            ELSE o.comentario_satisfacao END AS comentario_exibido,
+       'https://helpdesk.invalid/ticket?id=' || CAST(o.ticket_id AS VARCHAR) AS ticket_link""",
+)

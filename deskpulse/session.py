@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports are designed for: adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions and splits skewed
@@ -38,3 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for state")
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived relation to the shared checkpoint folder and read it from there.
+
+    Later joins read the written rows instead of recomputing their lineage,
+    and the copy survives the loss of an executor.  The rows are cached
+    while the checkpoint is written, so they are computed once.  Without a
+    checkpoint folder the relation stays lazy.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    cached = df.persist()
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written

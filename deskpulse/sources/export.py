@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.constants import SATISFACTION_CSV_HEADERS, TICKETS_CSV_HEADERS
 from deskpulse.functions.scalar import area_label, mean_or_zero, shortest_number
+from deskpulse.session import materialize
 
 BOM = "\ufeff"
 
@@ -148,8 +149,11 @@ def export_satisfaction_by_area(selected: DataFrame, areas: DataFrame, path: str
     gets a file (column area), including those without rows.  Each area's
     rows go to one task so the area has exactly one file; rows stream
     through the writer after an external sort, so a large area costs time,
-    not memory.  Returns area, rows_written, footer.
+    not memory.  The detail rows are written once to the checkpoint folder
+    and read from there by both the files and the footers.  Returns area,
+    rows_written, footer.
     """
+    selected = materialize(selected)
     stats = selected.groupBy(F.col("categoria_nivel2").alias("area")).agg(
         F.count(F.lit(1)).alias("total"),
         F.avg(F.col("nota_satisfacao").cast("double")).alias("m"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from deskpulse import jobs
-from deskpulse.plans import categories, quality, satisfaction
+from deskpulse.plans import categories, pages, quality, satisfaction
 from deskpulse.plans import tickets_by_area as tba
 from tests.conftest import duck_over, normalise
 
@@ -19,6 +19,8 @@ CASES = {
     "tickets_by_area_whole_day": (jobs.tickets_by_area_whole_day,
                                   tba.TICKETS_BY_AREA_WHOLE_DAY_SQL),
     "tickets_by_area_bound_sql": (jobs.tickets_by_area_bound_sql, tba.TICKETS_BY_AREA_SQL),
+    "tickets_by_area_page": (jobs.tickets_by_area_page, pages.TICKETS_BY_AREA_PAGE_SQL),
+    "satisfaction_page": (jobs.satisfaction_page, pages.SATISFACTION_PAGE_SQL),
     "month_to_date_tickets_by_area": (jobs.month_to_date_tickets_by_area,
                                       tba.MONTH_TO_DATE_TICKETS_BY_AREA_SQL),
     "open_backlog_by_area": (jobs.open_backlog_by_area, tba.OPEN_BACKLOG_BY_AREA_SQL),
