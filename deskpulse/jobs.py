@@ -282,3 +282,21 @@ def comment_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     from deskpulse.plans import models
 
     return models.comment_topic_clusters(_t(spark, root))
+
+
+def ticket_resolution_time_by_area(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import trends
+
+    return trends.ticket_resolution_time_by_area(_t(spark, root))
+
+
+def backlog_age_by_area(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import trends
+
+    return trends.backlog_age_by_area(_t(spark, root))
+
+
+def requester_group_trend(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import trends
+
+    return trends.requester_group_trend(_t(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from deskpulse import jobs
-from deskpulse.plans import categories, pages, quality, satisfaction
+from deskpulse.plans import categories, pages, quality, satisfaction, trends
 from deskpulse.plans import tickets_by_area as tba
 from tests.conftest import duck_over, normalise
 
@@ -78,6 +78,8 @@ CASES = {
     "validate_surveys": (jobs.validate_surveys, quality.VALIDATE_SURVEYS_SQL),
     "load_helpdesk_snapshot": (jobs.load_helpdesk_snapshot, quality.SNAPSHOT_COUNTS_SQL),
     "partition_tickets_by_month": (jobs.partition_tickets_by_month, quality.TICKETS_BY_MONTH_SQL),
+    "backlog_age_by_area": (jobs.backlog_age_by_area, trends.BACKLOG_AGE_BY_AREA_SQL),
+    "requester_group_trend": (jobs.requester_group_trend, trends.REQUESTER_GROUP_TREND_SQL),
 }
 
 
