@@ -38,7 +38,8 @@ def ticket_resolution_time_by_area(tables: HelpdeskTables | ReportInputs,
     t = t.where(F.col("solvedate").isNotNull() & (F.col("solvedate") >= F.col("date")))
     t = inp.with_area(t, "left").select(
         inp.area_text().alias("area"), month_start(F.col("date")).alias("month"),
-        (F.timestamp_diff("SECOND", F.col("date"), F.col("solvedate")) / 3600.0).alias("hours"))
+        (F.timestamp_diff("MICROSECOND", F.col("date"), F.col("solvedate")) / 3.6e9)
+        .alias("hours"))
     pct = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     agg = t.groupBy("area", "month").agg(F.count(F.lit(1)).alias("solved"),
                                          F.avg("hours").alias("mean_hours"), pct.alias("p"))
