@@ -98,4 +98,5 @@ def test_resolution_time_quantiles(spark, data_dir):
         for q, est in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
             target = max(1, math.ceil(q * n))
             slack = max(1, math.ceil(0.01 * n))
-            assert est in values[max(0, target - 1 - slack): target + slack]
+            window = values[max(0, target - 1 - slack): target + slack]
+            assert any(abs(est - v) < 1e-6 for v in window)
