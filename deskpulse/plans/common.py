@@ -26,12 +26,16 @@ from deskpulse.constants import (
 from deskpulse.functions.scalar import area_or_fallback, opened_in_range
 from deskpulse.operators import hierarchy
 from deskpulse.operators.relational import (
+    HOT_KEY_ROWS,
     answered_surveys,
     blocking_participants,
     counted_users,
+    hot_keys,
     live_tickets,
     requesters,
+    skew_aware_join,
 )
+from deskpulse.session import materialize
 from deskpulse.sources.tables import HelpdeskTables
 
 # Largest dimension, in rows, that is shipped to every executor as a
@@ -53,7 +57,7 @@ class ReportInputs:
                  requester_role: int = REQUESTER_ROLE,
                  excluded_users: Iterable[int] = EXCLUDED_USERS,
                  blocking_roles: Iterable[int] = BLOCKING_ROLES,
-                 fallback: str = FALLBACK_AREA) -> None:
+                 fallback: str = FALLBACK_AREA, hot_rows: int = HOT_KEY_ROWS) -> None:
         self.tables = tables
         self.level = level
         self.excluded_groups = tuple(excluded_groups)
@@ -61,6 +65,7 @@ class ReportInputs:
         self.excluded_users = tuple(excluded_users)
         self.blocking_roles = tuple(blocking_roles)
         self.fallback = fallback
+        self.hot_rows = hot_rows
 
     @cached_property
     def _checked_map(self) -> tuple[DataFrame, int]:
@@ -124,18 +129,33 @@ class ReportInputs:
         """tickets_id, users_id of requester links (repeats kept)."""
         return requesters(self.tables.participants, self.requester_role)
 
+    @cached_property
+    def hot_requesters(self) -> DataFrame | None:
+        """Requester user ids with more links than the hot-key limit, or None.
+
+        Found once per bundle by a map-side-combined count of the requester
+        links and written to the checkpoint folder; at most
+        links / hot_rows ids qualify.
+        """
+        hot = materialize(hot_keys(self.requester_links(), "users_id", self.hot_rows))
+        return hot if not hot.isEmpty() else None
+
+    def join_counted_users(self, links: DataFrame) -> DataFrame:
+        """Attach users_id's counted group, keeping hot requesters out of the shuffle."""
+        return skew_aware_join(links, self.counted_users, "users_id", self.hot_requesters)
+
     def counted_links(self, tickets: DataFrame) -> DataFrame:
         """Join selected tickets to their counted requesters.
 
         The ticket join runs first, so only the selected tickets' links take
-        part in the user join, whose hot keys (the mail gateway) adaptive
-        execution splits.  Columns of `tickets` plus users_id, groups_id,
-        group_name.
+        part in the user join; the links of hot requesters (the mail
+        gateway) meet their user row through a broadcast instead of landing
+        in one shuffle partition.  Columns of `tickets` plus users_id,
+        groups_id, group_name.
         """
         links = self.requester_links()
         joined = tickets.join(links, tickets["ticket_id"] == links["tickets_id"], "inner")
-        joined = joined.drop("tickets_id")
-        return joined.join(self.counted_users, "users_id", "inner")
+        return self.join_counted_users(joined.drop("tickets_id"))
 
     def blocked(self) -> DataFrame:
         """Ticket ids joined by an excluded user in a blocking role (repeats kept)."""

@@ -257,7 +257,7 @@ def counted_requesters(tables: HelpdeskTables | ReportInputs) -> DataFrame:
     """
     inp = _inputs(tables)
     links = inp.requester_links().distinct()
-    return links.join(inp.counted_users, "users_id", "inner").select(
+    return inp.join_counted_users(links).select(
         "tickets_id", "users_id", "groups_id", "group_name")
 
 

@@ -49,8 +49,7 @@ def _run(query_df: DataFrame, mode: str, checkpoint: str, result_path: str,
 
 def ticket_groups(inp: ReportInputs) -> DataFrame:
     """One row per (ticket, counted requester group): tickets_id, groups_id, group_name."""
-    links = inp.requester_links()
-    return links.join(inp.counted_users, "users_id", "inner").select(
+    return inp.join_counted_users(inp.requester_links()).select(
         "tickets_id", "groups_id", "group_name").distinct()
 
 
