@@ -134,11 +134,11 @@ class ReportInputs:
         """Requester user ids with more links than the hot-key limit, or None.
 
         Found once per bundle by a map-side-combined count of the requester
-        links and written to the checkpoint folder; at most
+        links; a non-empty set is written to the checkpoint folder.  At most
         links / hot_rows ids qualify.
         """
-        hot = materialize(hot_keys(self.requester_links(), "users_id", self.hot_rows))
-        return hot if not hot.isEmpty() else None
+        hot = hot_keys(self.requester_links(), "users_id", self.hot_rows)
+        return None if hot.isEmpty() else materialize(hot)
 
     def join_counted_users(self, links: DataFrame) -> DataFrame:
         """Attach users_id's counted group, keeping hot requesters out of the shuffle."""

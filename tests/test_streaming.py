@@ -79,3 +79,18 @@ def test_ticket_merge_replays_and_restarts(spark, data_dir, scratch):
     land(tickets, landing, 1)
     current = merge.incremental_ticket_merge(spark, landing, ck, table, range_width=500)
     assert normalise(current.collect()) == normalise(tickets.collect())
+
+
+def test_daily_answers_stream_survives_restart(spark, data_dir, scratch):
+    tables = read_parquet_tables(spark, f"{data_dir}/odd")
+    landing, ck, out = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out"
+    land(tables.surveys, landing, 3)
+    reports.daily_answered_surveys_stream(spark, landing, ck, out)
+    for part in (0, 3, 1, 2):
+        land(tables.surveys, landing, part)
+    got = reports.daily_answered_surveys_stream(spark, landing, ck, out).collect()
+    once = tables.surveys.dropDuplicates(["id"]).where(
+        F.col("satisfaction").isNotNull() & F.col("date_answered").isNotNull())
+    want = once.groupBy(F.to_date("date_answered").alias("day")).agg(
+        F.count(F.lit(1)).alias("answered"), F.avg("satisfaction").alias("media")).collect()
+    assert normalise(got) == normalise(want)
