@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.constants import AREA_LEVEL
+from deskpulse.functions.scalar import value_at_level
 from deskpulse.session import materialize
 
 # Parent moves made in one pipelined stage before checking that every chain
@@ -108,23 +109,34 @@ def climb(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STE
     `steps`.
     """
     nodes = _nodes(categories)
-    hit = F.col("n_level") == F.lit(level)
+    hit = F.coalesce(F.col("n_level") == F.lit(level), F.lit(False))
     cur = nodes.select(
         F.col("n_id").alias("cat_id"),
-        F.when(hit, F.col("n_id")).alias("l2_id"),
-        F.when(hit, F.col("n_path")).alias("l2_name"),
-        F.when(~F.coalesce(hit, F.lit(False)), F.col("n_parent")).alias("frontier"))
+        value_at_level(F.col("n_level"), F.col("n_id"), level).alias("l2_id"),
+        value_at_level(F.col("n_level"), F.col("n_path"), level).alias("l2_name"),
+        F.when(~hit, F.col("n_parent")).alias("frontier"))
     for _ in range(steps):
-        j = cur.join(nodes, cur["frontier"] == nodes["n_id"], "left")
-        found = F.col("n_id").isNotNull() & F.coalesce(hit, F.lit(False))
-        cur = j.select(
-            "cat_id",
-            F.when(found, F.col("n_id")).otherwise(F.col("l2_id")).alias("l2_id"),
-            F.when(found, F.col("n_path")).otherwise(F.col("l2_name")).alias("l2_name"),
-            F.when(F.col("n_id").isNotNull() & ~found, F.col("n_parent")).alias("frontier"))
+        cur = parent_step(cur, nodes, level)
     return cur
 
 
+def parent_step(state: DataFrame, nodes: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
+    """Move every unresolved climb one parent up.
+
+    `state` has cat_id, l2_id, l2_name, frontier; rows whose frontier is
+    NULL (resolved, or out of the tree) pass through unchanged.  A parent of
+    the wanted level resolves the row; a missing parent ends it.
+    """
+    j = state.join(nodes, state["frontier"] == nodes["n_id"], "left")
+    found = F.col("n_id").isNotNull() & F.coalesce(F.col("n_level") == F.lit(level),
+                                                    F.lit(False))
+    return j.select(
+        "cat_id",
+        F.when(found, F.col("n_id")).otherwise(F.col("l2_id")).alias("l2_id"),
+        F.when(found, F.col("n_path")).otherwise(F.col("l2_name")).alias("l2_name"),
+        F.when(F.col("n_id").isNotNull() & ~found, F.col("n_parent")).alias("frontier"))
+
+
 def _pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows with a count of those whose frontier names an existing category."""
     ids = _nodes(categories).select("n_id")
@@ -200,11 +212,16 @@ def closure_bounded(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFram
                        F.col("n_name").alias("ancestor_name"),
                        F.col("n_parent").alias("next_parent"))
         layers.append(cur)
+    return union_steps(layers).withColumn("frontier", F.when(F.col("distance") == steps,
+                                             F.col("next_parent")))
+
+
+def union_steps(layers: list[DataFrame]) -> DataFrame:
+    """UNION ALL of a seed and its step results, duplicates kept."""
     out = layers[0]
     for layer in layers[1:]:
         out = out.unionByName(layer)
-    return out.withColumn("frontier", F.when(F.col("distance") == steps,
-                                             F.col("next_parent")))
+    return out
 
 
 def closure(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:

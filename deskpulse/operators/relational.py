@@ -83,6 +83,24 @@ def main_group(memberships: DataFrame,
     )
 
 
+def keep_active_requesters(df: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows of `df` whose users_id is an active, non-deleted user (a semi join, no columns added)."""
+    active = active_users(users).withColumnRenamed("id", "users_id")
+    return df.join(active, "users_id", "left_semi")
+
+
+def attach_main_group(df: DataFrame, main_groups: DataFrame) -> DataFrame:
+    """Add each user's main groups_id; users without an eligible group drop out."""
+    return df.join(main_groups, "users_id", "inner")
+
+
+def attach_group_name(df: DataFrame, user_groups: DataFrame) -> DataFrame:
+    """Add group_name; ids without a group row drop out.  The groups table is a
+    fixed-size dimension, which the planner broadcasts from its file size."""
+    groups = user_groups.select(F.col("id").alias("groups_id"), F.col("name").alias("group_name"))
+    return df.join(groups, "groups_id", "inner")
+
+
 def counted_users(users: DataFrame, memberships: DataFrame, user_groups: DataFrame,
                   excluded_groups: Iterable[int] = EXCLUDED_GROUPS) -> DataFrame:
     """Users whose requests the tickets-by-area report counts, with their main group.
@@ -91,14 +109,24 @@ def counted_users(users: DataFrame, memberships: DataFrame, user_groups: DataFra
     deleted, without an eligible group, or when the lowest group id has no
     group row.  One row per user.
     """
-    active = active_users(users).withColumnRenamed("id", "users_id")
-    groups = user_groups.select(F.col("id").alias("groups_id"), F.col("name").alias("group_name"))
-    return (
-        main_group(memberships, excluded_groups)
-        .join(active, "users_id", "left_semi")
-        .join(groups, "groups_id", "inner")
-        .select("users_id", "groups_id", "group_name")
-    )
+    groups = main_group(memberships, excluded_groups)
+    named = attach_group_name(keep_active_requesters(groups, users), user_groups)
+    return named.select("users_id", "groups_id", "group_name")
+
+
+def ticket_requesters(tickets: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per (selected ticket, requester link): the ticket's columns plus users_id."""
+    joined = tickets.join(links, tickets["ticket_id"] == links["tickets_id"], "inner")
+    return joined.drop("tickets_id")
+
+
+def ticket_surveys(tickets: DataFrame, surveys: DataFrame) -> DataFrame:
+    """One row per (selected ticket, survey) on the ticket id, repeats kept.
+
+    `surveys` carries its ticket id as `s_ticket`.
+    """
+    joined = tickets.join(surveys, tickets["ticket_id"] == surveys["s_ticket"], "inner")
+    return joined.drop("s_ticket")
 
 
 def blocking_participants(participants: DataFrame,
@@ -132,17 +160,28 @@ def without_tickets(df: DataFrame, blocking: DataFrame, key: str = "ticket_id")
     return df.join(blocking, df[key] == blocking["ticket_id"], "left_anti")
 
 
+def in_areas(area_lookup: DataFrame, areas: Iterable[str]) -> DataFrame:
+    """The area map cut to the given level-2 paths (byte-exact), so its subtrees."""
+    return area_lookup.where(F.col("l2_name").isin(*list(areas)))
+
+
 def attach_area(tickets: DataFrame, area_lookup: DataFrame, how: str = "left",
-                category_col: str = "itilcategories_id") -> DataFrame:
-    """Join tickets to the (broadcast) area map on their category id.
+                broadcast: bool = True, category_col: str = "itilcategories_id") -> DataFrame:
+    """Join tickets to the area map on their category id.
 
     `how="left"` keeps uncategorised tickets with NULL l2_id/l2_name (the
     first report); `how="inner"` keeps only tickets that have an area (the
-    satisfaction report).
+    satisfaction report).  The map is broadcast when its size was checked.
     """
-    return tickets.join(
-        F.broadcast(area_lookup), tickets[category_col] == area_lookup["cat_id"], how
-    ).drop("cat_id")
+    side = F.broadcast(area_lookup) if broadcast else area_lookup
+    return tickets.join(side, tickets[category_col] == side["cat_id"], how).drop("cat_id")
+
+
+def require_area(tickets: DataFrame, area_lookup: DataFrame, broadcast: bool = True
+                 ) -> DataFrame:
+    """Only tickets whose category has an area, with l2_id and l2_name."""
+    known = area_lookup.where(F.col("l2_name").isNotNull())
+    return attach_area(tickets, known, "inner", broadcast)
 
 
 def area_name(fallback: str | None = FALLBACK_AREA) -> Column:
@@ -152,6 +191,11 @@ def area_name(fallback: str | None = FALLBACK_AREA) -> Column:
     return area_or_fallback(F.col("l2_name"), fallback)
 
 
+def result_total(df: DataFrame) -> DataFrame:
+    """One row with the number of result rows: total."""
+    return df.agg(F.count(F.lit(1)).alias("total"))
+
+
 def count_distinct_tickets(df: DataFrame, keys: list[str], ticket_col: str = "ticket_id",
                            alias: str = "qtde_chamados") -> DataFrame:
     """Exact distinct ticket count per key.

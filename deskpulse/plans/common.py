@@ -28,12 +28,18 @@ from deskpulse.operators import hierarchy
 from deskpulse.operators.relational import (
     HOT_KEY_ROWS,
     answered_surveys,
+    attach_area,
     blocking_participants,
     counted_users,
     hot_keys,
+    in_areas,
     live_tickets,
+    require_area,
     requesters,
     skew_aware_join,
+    ticket_requesters,
+    ticket_surveys,
+    without_tickets,
 )
 from deskpulse.session import materialize
 from deskpulse.sources.tables import HelpdeskTables
@@ -43,12 +49,6 @@ from deskpulse.sources.tables import HelpdeskTables
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, cond: Column, how: str,
-                   broadcast: bool) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension when allowed."""
-    return fact.join(F.broadcast(dim) if broadcast else dim, cond, how)
-
-
 class ReportInputs:
     """Derived relations of one table bundle, with the report's parameters."""
 
@@ -92,15 +92,12 @@ class ReportInputs:
         With `areas`, the map is first cut to those paths (compared byte-exact)
         and the join becomes inner, so only their tickets survive.
         """
-        amap = self.area_map
         if areas is not None:
-            amap = amap.where(F.col("l2_name").isin(*list(areas)))
-            how = "inner"
-        elif how == "inner":
-            amap = amap.where(F.col("l2_name").isNotNull())
-        out = join_dimension(tickets, amap, tickets["itilcategories_id"] == amap["cat_id"],
-                             how, self.broadcast_areas)
-        return out.drop("cat_id")
+            return attach_area(tickets, in_areas(self.area_map, areas), "inner",
+                               self.broadcast_areas)
+        if how == "inner":
+            return require_area(tickets, self.area_map, self.broadcast_areas)
+        return attach_area(tickets, self.area_map, how, self.broadcast_areas)
 
     def area_text(self) -> Column:
         """The report's area column: the level-2 path or the fallback label."""
@@ -153,9 +150,7 @@ class ReportInputs:
         in one shuffle partition.  Columns of `tickets` plus users_id,
         groups_id, group_name.
         """
-        links = self.requester_links()
-        joined = tickets.join(links, tickets["ticket_id"] == links["tickets_id"], "inner")
-        return self.join_counted_users(joined.drop("tickets_id"))
+        return self.join_counted_users(ticket_requesters(tickets, self.requester_links()))
 
     def blocked(self) -> DataFrame:
         """Ticket ids joined by an excluded user in a blocking role (repeats kept)."""
@@ -189,8 +184,6 @@ class ReportInputs:
         t = self.tickets(start, end, require_date=require_date, columns=ticket_columns)
         t = self.with_area(t, "inner" if require_area else "left", areas)
         if apply_block:
-            b = self.blocked()
-            t = t.join(b, t["ticket_id"] == b["ticket_id"], "left_anti")
-        s = self.surveys(answered, survey_columns)
-        joined = t.join(s, t["ticket_id"] == s["s_ticket"], "inner").drop("s_ticket")
+            t = without_tickets(t, self.blocked())
+        joined = ticket_surveys(t, self.surveys(answered, survey_columns))
         return joined.dropDuplicates(["survey_id"])

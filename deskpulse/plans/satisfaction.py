@@ -29,7 +29,9 @@ from deskpulse.functions.scalar import (
     comment_preview,
     mean_or_zero,
     month_start,
+    score_as_double,
 )
+from deskpulse.operators.relational import ticket_surveys
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
 from deskpulse.sources.tables import HelpdeskTables
@@ -85,7 +87,7 @@ def summarize(detail: DataFrame, area: str, start: dt.date, end: dt.date,
     Python rounds the exact binary double.
     """
     agg = detail.agg(F.count(F.lit(1)).alias("total"),
-                     F.avg(F.col("nota_satisfacao").cast("double")).alias("mean"))
+                     F.avg(score_as_double(F.col("nota_satisfacao"))).alias("mean"))
     return agg.select(
         area_label(F.lit(area), labels).alias("area_label"),
         F.lit(start).cast("date").alias("inicio"),
@@ -118,7 +120,7 @@ def satisfaction_all_areas(tables: HelpdeskTables | ReportInputs,
     inp = _inputs(tables)
     sel = inp.selected_surveys(parse_date(start, "start"), parse_date(end, "end"))
     per_area = sel.groupBy(F.col("l2_name").alias("area")).agg(
-        F.count(F.lit(1)).alias("total"), F.avg(F.col("satisfaction").cast("double")).alias("m"))
+        F.count(F.lit(1)).alias("total"), F.avg(score_as_double(F.col("satisfaction"))).alias("m"))
     areas = level2_areas(inp.tables.categories, inp.level)
     out = areas.join(per_area, "area", "left")
     return out.select("area", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
@@ -131,7 +133,7 @@ def satisfaction_monthly_by_area(tables: HelpdeskTables | ReportInputs) -> DataF
     sel = inp.selected_surveys(require_date=True, ticket_columns=["date"])
     return sel.groupBy(month_start(F.col("date")).alias("month"),
                        F.col("l2_name").alias("area")).agg(
-        F.count(F.lit(1)).alias("total"), F.avg(F.col("satisfaction").cast("double")).alias("media"))
+        F.count(F.lit(1)).alias("total"), F.avg(score_as_double(F.col("satisfaction"))).alias("media"))
 
 
 def satisfaction_rolling_mean(tables: HelpdeskTables | ReportInputs, months: int = 3
@@ -146,7 +148,7 @@ def satisfaction_rolling_mean(tables: HelpdeskTables | ReportInputs, months: int
     sel = inp.selected_surveys(require_date=True, ticket_columns=["date"])
     monthly = sel.groupBy(F.col("l2_name").alias("area"),
                           month_start(F.col("date")).alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("satisfaction").cast("double")).alias("s"))
+        F.count(F.lit(1)).alias("n"), F.sum(score_as_double(F.col("satisfaction"))).alias("s"))
     idx = F.year("month") * 12 + F.month("month")
     frame = Window.partitionBy("area").orderBy(idx).rangeBetween(-(months - 1), 0)
     rolled = monthly.select(
@@ -186,15 +188,13 @@ def satisfaction_by_requester_group(tables: HelpdeskTables | ReportInputs,
     """Mean score per requester main group; a survey counts once per group."""
     inp = _inputs(tables)
     t = inp.tickets(parse_date(start, "start"), parse_date(end, "end"))
-    s = inp.surveys()
-    surveys = t.select("ticket_id").join(s, t["ticket_id"] == s["s_ticket"], "inner")
-    surveys = surveys.drop("s_ticket").dropDuplicates(["survey_id"])
+    surveys = ticket_surveys(t.select("ticket_id"), inp.surveys()).dropDuplicates(["survey_id"])
     groups = inp.counted_links(surveys)
     per_group = groups.select("survey_id", "satisfaction", "groups_id", "group_name")
     per_group = per_group.dropDuplicates(["survey_id", "groups_id"])
     return per_group.groupBy("groups_id", "group_name").agg(
         F.count(F.lit(1)).alias("surveys"),
-        F.avg(F.col("satisfaction").cast("double")).alias("media"))
+        F.avg(score_as_double(F.col("satisfaction"))).alias("media"))
 
 
 def answered_surveys_by_ticket(tables: HelpdeskTables | ReportInputs,
@@ -203,8 +203,7 @@ def answered_surveys_by_ticket(tables: HelpdeskTables | ReportInputs,
     """Live tickets of the range joined to their answered surveys, one row per survey."""
     inp = _inputs(tables)
     t = inp.tickets(parse_date(start, "start"), parse_date(end, "end")).select("ticket_id")
-    s = inp.surveys(columns=["comment", "date_answered"])
-    joined = t.join(s, t["ticket_id"] == s["s_ticket"], "inner").drop("s_ticket")
+    joined = ticket_surveys(t, inp.surveys(columns=["comment", "date_answered"]))
     return joined.dropDuplicates(["survey_id"]).select(
         "survey_id", "ticket_id", "satisfaction", "comment", "date_answered")
 
@@ -263,7 +262,7 @@ def sampled_satisfaction_mean(tables: HelpdeskTables | ReportInputs, fraction: f
     kept = sel.where(u < F.lit(fraction))
     return kept.groupBy(F.col("l2_name").alias("area")).agg(
         F.count(F.lit(1)).alias("sampled"),
-        F.avg(F.col("satisfaction").cast("double")).alias("media_est"))
+        F.avg(score_as_double(F.col("satisfaction"))).alias("media_est"))
 
 
 def _mean2(col: str) -> str:

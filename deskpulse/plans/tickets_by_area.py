@@ -26,8 +26,10 @@ from pyspark.sql.window import Window
 from deskpulse.constants import CLOSED_STATUS, DEFAULT_END, DEFAULT_START, OPEN_STATUSES
 from deskpulse.functions.params import parse_date, parse_statuses
 from deskpulse.functions.scalar import month_start, month_to_date_range
+from deskpulse.operators.relational import count_distinct_tickets, result_total
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
+from deskpulse.sources.sql import bound_query
 from deskpulse.sources.tables import HelpdeskTables, read_parquet_tables
 
 REPORT_COLUMNS = ("grupo_requisitante", "categoria_nivel2", "qtde_chamados")
@@ -68,12 +70,12 @@ def group_area_counts(tables: HelpdeskTables | ReportInputs, start: dt.date | No
     rows = report_links(tables, start, end, statuses, whole_end_day, require_date,
                         ticket_columns)
     if approximate:
-        count = F.approx_count_distinct("ticket_id", rsd=0.01).cast("double")
         alias = "qtde_chamados_est"
+        agg = rows.groupBy(*keys).agg(
+            F.approx_count_distinct("ticket_id", rsd=0.01).cast("double").alias(alias))
     else:
-        count = F.countDistinct("ticket_id")
         alias = "qtde_chamados"
-    agg = rows.groupBy(*keys).agg(count.alias(alias))
+        agg = count_distinct_tickets(rows, keys, "ticket_id", alias)
     return agg.select(*by, "groups_id", F.col("group_name").alias("grupo_requisitante"),
                       F.col("area").alias("categoria_nivel2"), alias)
 
@@ -293,11 +295,9 @@ def report_row_total(tables: HelpdeskTables | ReportInputs, start: object = DEFA
     inp = _inputs(tables)
     start_d, end_d = parse_date(start, "start"), parse_date(end, "end")
     pairs = group_area_counts(inp, start_d, end_d, parse_statuses(status))
-    first = pairs.agg(F.count(F.lit(1)).alias("total")).select(
-        F.lit("tickets_by_area").alias("report"), "total")
+    first = result_total(pairs).select(F.lit("tickets_by_area").alias("report"), "total")
     detail = satisfaction_rows(inp, start_d, end_d, area or DEFAULT_AREA)
-    second = detail.agg(F.count(F.lit(1)).alias("total")).select(
-        F.lit("satisfaction_detail").alias("report"), "total")
+    second = result_total(detail).select(F.lit("satisfaction_detail").alias("report"), "total")
     return first.unionByName(second)
 
 
@@ -363,7 +363,7 @@ def tickets_by_area_bound_sql(spark: SparkSession, tables: HelpdeskTables,
     }
     frames = {name: tables.table(name) for name in
               ("tickets", "participants", "users", "memberships", "user_groups", "categories")}
-    return spark.sql(TICKETS_BY_AREA_BOUND_STATEMENT, args=args, **frames)
+    return bound_query(spark, TICKETS_BY_AREA_BOUND_STATEMENT, args, **frames)
 
 
 def read_and_report(spark: SparkSession, root: str, **params: object) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.constants import SATISFACTION_CSV_HEADERS, TICKETS_CSV_HEADERS
-from deskpulse.functions.scalar import area_label, mean_or_zero, shortest_number
+from deskpulse.functions.scalar import area_label, mean_or_zero, shortest_number, summary_text
 from deskpulse.session import materialize
 
 BOM = "\ufeff"
@@ -110,9 +110,9 @@ def export_tickets_csv(report: DataFrame, path: str, single_file: bool = True) -
 def footer_cells(total: Column, label: Column, media: Column) -> list[Column]:
     """'Total chamados: N', the area label, 'Média: M' and an empty last cell."""
     return [
-        F.concat(F.lit("Total chamados: "), total.cast("string")).alias("c0"),
+        summary_text("Total chamados: {}", total).alias("c0"),
         label.alias("c1"),
-        F.concat(F.lit("Média: "), shortest_number(media)).alias("c2"),
+        summary_text("Média: {}", shortest_number(media)).alias("c2"),
         F.lit("").alias("c3"),
     ]
 

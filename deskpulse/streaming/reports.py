@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from deskpulse.constants import CLOSED_STATUS, DEFAULT_END, DEFAULT_START
 from deskpulse.functions.params import parse_date, parse_statuses
 from deskpulse.functions.scalar import opened_in_range
+from deskpulse.operators.relational import without_tickets
 from deskpulse.plans.common import ReportInputs
 from deskpulse.sources.schemas import PARTICIPANTS, SURVEYS, TICKETS
 from deskpulse.sources.tables import HelpdeskTables
@@ -88,9 +89,7 @@ def tickets_by_area_stream(spark: SparkSession, tables: HelpdeskTables, source:
 def selected_tickets(inp: ReportInputs) -> DataFrame:
     """Live dated tickets with an area and no blocking participant: ticket_id, area."""
     t = inp.tickets(require_date=True)
-    t = inp.with_area(t, "inner")
-    b = inp.blocked()
-    t = t.join(b, t["ticket_id"] == b["ticket_id"], "left_anti")
+    t = without_tickets(inp.with_area(t, "inner"), inp.blocked())
     return t.select("ticket_id", F.col("l2_name").alias("area"))
 
 
