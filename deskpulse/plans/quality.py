@@ -77,7 +77,8 @@ def repeated_rows_by_table(tables: HelpdeskTables | ReportInputs) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# child table, column, parent table: the references the reports rely on.
+# child table, column, parent table: the references the reports rely on.  A
+# relation is named "child.column -> parent" and checks against parent.id.
 RELATIONS = (
     ("participants", "tickets_id", "tickets"),
     ("participants", "users_id", "users"),
@@ -116,7 +117,7 @@ def dangling_references(tables: HelpdeskTables | ReportInputs) -> DataFrame:
     """Counts of references to rows that do not exist, per relation."""
     t = _inputs(tables).tables
     parts = [dangling_reference(t.table(child), col, t.table(parent),
-                                f"{child}.{col} -> {parent}.id")
+                                f"{child}.{col} -> {parent}")
              for child, col, parent in RELATIONS]
     return reduce(DataFrame.unionByName, parts)
 
@@ -217,7 +218,7 @@ REPEATED_ROWS_BY_TABLE_SQL = "\nUNION ALL\n".join(_repeated_sql(n) for n in TABL
 
 def _dangling_sql(child: str, col: str, parent: str) -> str:
     miss = f"c.{col} IS NOT NULL AND c.{col} <> 0 AND p.id IS NULL"
-    return f"""SELECT '{child}.{col} -> {parent}.id' AS relation, count(*) AS rows,
+    return f"""SELECT '{child}.{col} -> {parent}' AS relation, count(*) AS rows,
   count(*) FILTER (WHERE c.{col} IS NULL) AS nulls,
   count(*) FILTER (WHERE c.{col} = 0) AS zeros,
   count(*) FILTER (WHERE {miss}) AS dangling,
