@@ -177,7 +177,9 @@ class ReportInputs:
         one of `areas`) and without a blocking participant.  Tickets are cut
         first (range, area through the broadcast map, anti join on blocked
         ids), then joined to surveys on the ticket id; repeated survey
-        deliveries are removed last, when only selected rows remain.
+        deliveries are removed last, when only selected rows remain.  Copies
+        of a survey share its ticket id, so de-duplicating on (ticket_id,
+        survey_id) needs no shuffle beyond the join's own partitioning.
         Columns: survey_id, ticket_id, l2_id, l2_name, satisfaction,
         *ticket_columns, *survey_columns.
         """
@@ -186,4 +188,4 @@ class ReportInputs:
         if apply_block:
             t = without_tickets(t, self.blocked())
         joined = ticket_surveys(t, self.surveys(answered, survey_columns))
-        return joined.dropDuplicates(["survey_id"])
+        return joined.dropDuplicates(["ticket_id", "survey_id"])

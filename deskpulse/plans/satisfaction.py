@@ -188,7 +188,8 @@ def satisfaction_by_requester_group(tables: HelpdeskTables | ReportInputs,
     """Mean score per requester main group; a survey counts once per group."""
     inp = _inputs(tables)
     t = inp.tickets(parse_date(start, "start"), parse_date(end, "end"))
-    surveys = ticket_surveys(t.select("ticket_id"), inp.surveys()).dropDuplicates(["survey_id"])
+    surveys = ticket_surveys(t.select("ticket_id"), inp.surveys())
+    surveys = surveys.dropDuplicates(["ticket_id", "survey_id"])
     groups = inp.counted_links(surveys)
     per_group = groups.select("survey_id", "satisfaction", "groups_id", "group_name")
     per_group = per_group.dropDuplicates(["survey_id", "groups_id"])
@@ -204,7 +205,7 @@ def answered_surveys_by_ticket(tables: HelpdeskTables | ReportInputs,
     inp = _inputs(tables)
     t = inp.tickets(parse_date(start, "start"), parse_date(end, "end")).select("ticket_id")
     joined = ticket_surveys(t, inp.surveys(columns=["comment", "date_answered"]))
-    return joined.dropDuplicates(["survey_id"]).select(
+    return joined.dropDuplicates(["ticket_id", "survey_id"]).select(
         "survey_id", "ticket_id", "satisfaction", "comment", "date_answered")
 
 
