@@ -9,7 +9,7 @@ taken for a formula by a spreadsheet.
 Header and footer lines travel as ordinary rows with a section number, so a
 globally sorted write puts the header in the first part file and the footer
 in the last: the part files, concatenated in name order, are the export.
-`single_file=True` writes the reference layout (one file) through a single
+`single_file=True` writes one file (the layout spreadsheets expect) through a single
 final task; it is meant for results whose size does not grow with the
 ticket history, such as the tickets-by-area report.
 """

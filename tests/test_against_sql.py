@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the statement's rows.
+"""Every job with an expected-result statement returns the statement's rows.
 
 Each job runs on the sf0.01 snapshot and on the small snapshot of odd rows
 (nulls, repeated rows, repeated keys); DuckDB runs the statement over the
