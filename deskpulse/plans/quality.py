@@ -151,12 +151,13 @@ def check_surveys(tables: HelpdeskTables | ReportInputs) -> DataFrame:
 
     Checks, in order: 'score_out_of_range' (a score outside 0-5),
     'unknown_ticket' (no ticket has the id).  Deleted tickets, second
-    surveys and unanswered surveys are fine.
+    surveys and unanswered surveys are fine.  Copies of a survey share its
+    ticket id, so they are removed after the join, within its partitions.
     """
     t = _inputs(tables).tables
-    surveys = t.surveys.dropDuplicates(["id"])
     ids = t.tickets.select(F.col("id").alias("known_ticket")).distinct()
-    joined = surveys.join(ids, surveys["tickets_id"] == ids["known_ticket"], "left")
+    joined = t.surveys.join(ids, t.surveys["tickets_id"] == ids["known_ticket"], "left")
+    joined = joined.dropDuplicates(["tickets_id", "id"])
     sat = F.col("satisfaction")
     status = (F.when(sat.isNotNull() & ((sat < 0) | (sat > 5)), "score_out_of_range")
               .when(F.col("known_ticket").isNull(), "unknown_ticket")

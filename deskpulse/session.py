@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports are designed for: adaptive execution re-plans joins
-# from runtime sizes, coalesces small shuffle partitions and splits skewed
-# ones (the mail-gateway account holds a tenth of all participant rows).
+# from runtime sizes, coalesces small shuffle partitions towards the advisory
+# size and splits skewed ones; streaming state (seen survey and link ids,
+# running counts) lives in RocksDB so it can outgrow the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
