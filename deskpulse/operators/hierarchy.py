@@ -9,12 +9,12 @@ small job whatever the size of the ticket tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.constants import AREA_LEVEL
 from deskpulse.functions.scalar import value_at_level
-from deskpulse.session import materialize
+from deskpulse.session import checked_checkpoint, materialize
 
 # Parent moves made in one pipelined stage before checking that every chain
 # ended; deeper trees fall back to the recursive expressions.
@@ -137,26 +137,31 @@ def parent_step(state: DataFrame, nodes: DataFrame, level: int = AREA_LEVEL) ->
         F.when(F.col("n_id").isNotNull() & ~found, F.col("n_parent")).alias("frontier"))
 
 
-def _pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Rows with a count of those whose frontier names an existing category."""
-    ids = _nodes(categories).select("n_id")
-    probe = rows.join(ids, rows["frontier"] == ids["n_id"], "left")
-    return probe.agg(F.count(F.lit(1)).alias("rows"), F.count("n_id").alias("pending"))
+def _flag_pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add `pending`: the row's frontier names an existing category (the chain goes on)."""
+    ids = _nodes(categories).select(F.col("n_id").alias("pending_id"))
+    probe = rows.join(ids, rows["frontier"] == ids["pending_id"], "left")
+    return probe.withColumn("pending", F.col("pending_id").isNotNull()).drop(
+        "pending_id", "frontier")
+
+
+def _pending_checks() -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("pending"), 1)).alias("pending")]
 
 
 def checked_area_map(categories: DataFrame, level: int = AREA_LEVEL,
                      steps: int = CLIMB_STEPS) -> tuple[DataFrame, int]:
     """(area map, number of categories).
 
-    The bounded climb is written once to the checkpoint folder; one small
-    job then counts the categories and the chains left unfinished.  When
-    there are any, the recursive walk is used instead, so the result never
-    depends on `steps`.
+    The bounded climb is checkpointed to the shared folder, and the pass
+    that writes it also counts the categories and the chains left
+    unfinished.  When there are any, the recursive walk is used instead, so
+    the result never depends on `steps`.
     """
-    fast = materialize(climb(categories, level, steps))
-    stats = _pending(fast, categories).first()
+    flagged = _flag_pending(climb(categories, level, steps), categories)
+    written, stats = checked_checkpoint(flagged, *_pending_checks())
     if stats["pending"] == 0:
-        return fast.drop("frontier"), int(stats["rows"])
+        return written.drop("pending"), int(stats["rows"])
     return materialize(area_map_recursive(categories, level)), int(stats["rows"])
 
 
@@ -226,9 +231,10 @@ def union_steps(layers: list[DataFrame]) -> DataFrame:
 
 def closure(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
     """The closure with names: bounded joins when the tree is shallow enough, else recursion."""
-    fast = materialize(closure_bounded(categories, steps))
-    if _pending(fast, categories).first()["pending"] == 0:
-        return fast.drop("frontier")
+    flagged = _flag_pending(closure_bounded(categories, steps), categories)
+    written, stats = checked_checkpoint(flagged, *_pending_checks())
+    if stats["pending"] == 0:
+        return written.drop("pending")
     return materialize(closure_with_names(categories))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 # Settings the reports are designed for: adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions towards the advisory
@@ -44,6 +44,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checked_checkpoint(df: DataFrame, *checks: Column) -> tuple[DataFrame, Row]:
+    """Checkpoint `df` and evaluate aggregate `checks` over it in the same pass.
+
+    The rows are cached, the checks run as one aggregate that fills the
+    cache, and the checkpoint is written from the cache right after; the
+    returned frame reads the checkpoint.  Without a checkpoint folder the
+    frame stays lazy and only the checks run.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df, df.agg(*checks).first()
+    cached = df.persist()
+    written = cached.checkpoint(eager=False)
+    stats = written.agg(*checks).first()
+    cached.unpersist()
+    return written, stats
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a derived relation to the shared checkpoint folder and read it from there.
 
