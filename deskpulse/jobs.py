@@ -251,7 +251,10 @@ def export_satisfaction_all_areas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_tickets_by_area(spark: SparkSession, root: str) -> DataFrame:
-    """Write the tickets-by-area CSV and return its lines as written."""
+    """Write the tickets-by-area CSV and return its lines as read back.
+
+    Spark's text reader drops the leading byte-order mark; the file keeps it.
+    """
     path = exports.export_tickets_by_area(_t(spark, root), run_folder(spark, "tickets_csv"))
     return spark.read.option("lineSep", "\n").text(path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.constants import CLOSED_STATUS, DEFAULT_AREA, DEFAULT_END, DEFAULT_START
 from deskpulse.functions.params import parse_date
+from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
 from deskpulse.plans.satisfaction import level2_areas, satisfaction_rows, summarize
 from deskpulse.plans.tickets_by_area import tickets_by_area
@@ -62,3 +63,24 @@ def export_satisfaction_all_areas(tables: HelpdeskTables | ReportInputs, folder:
                         F.col("comment").alias("comentario_satisfacao"))
     areas = level2_areas(inp.tables.categories, inp.level)
     return export.export_satisfaction_by_area(detail, areas, folder, labels)
+
+
+def _csv_field(col: str) -> str:
+    """DuckDB expression writing one text field in the export dialect."""
+    special = (f"strpos({col}, ';') > 0 OR strpos({col}, '\"') > 0 "
+               f"OR strpos({col}, chr(10)) > 0 OR strpos({col}, chr(13)) > 0")
+    return (f"CASE WHEN {col} IS NULL THEN '' WHEN {special} "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END")
+
+
+# The lines of the tickets-by-area export as Spark's text reader returns them
+# (it drops the byte-order mark): the header, then one line per report row.
+EXPORT_TICKETS_BY_AREA_SQL = q.with_ctes(
+    *q.REPORT_CTES, q.report_rows(f"t.status = 6 AND {q.in_range('t.date')}"),
+    """counts AS (
+  SELECT group_name AS g, area AS a, count(DISTINCT ticket_id) AS n
+  FROM report_rows GROUP BY groups_id, group_name, area
+)""",
+) + f"""SELECT 'Grupo requisitante;Área do chamado;Quantidade de chamados' AS value
+UNION ALL
+SELECT {_csv_field('g')} || ';' || {_csv_field('a')} || ';' || CAST(n AS VARCHAR) FROM counts"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from deskpulse import jobs
-from deskpulse.plans import categories, pages, quality, satisfaction, trends
+from deskpulse.plans import categories, exports, pages, quality, satisfaction, trends
 from deskpulse.plans import tickets_by_area as tba
 from tests.conftest import duck_over, normalise
 
@@ -79,6 +79,7 @@ CASES = {
     "load_helpdesk_snapshot": (jobs.load_helpdesk_snapshot, quality.SNAPSHOT_COUNTS_SQL),
     "partition_tickets_by_month": (jobs.partition_tickets_by_month, quality.TICKETS_BY_MONTH_SQL),
     "backlog_age_by_area": (jobs.backlog_age_by_area, trends.BACKLOG_AGE_BY_AREA_SQL),
+    "export_tickets_by_area": (jobs.export_tickets_by_area, exports.EXPORT_TICKETS_BY_AREA_SQL),
     "requester_group_trend": (jobs.requester_group_trend, trends.REQUESTER_GROUP_TREND_SQL),
 }
 
