@@ -303,3 +303,9 @@ def requester_group_trend(spark: SparkSession, root: str) -> DataFrame:
     from deskpulse.plans import trends
 
     return trends.requester_group_trend(_t(spark, root))
+
+
+def technician_workload_by_group(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import trends
+
+    return trends.technician_workload_by_group(_t(spark, root))

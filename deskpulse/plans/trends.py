@@ -120,3 +120,59 @@ REQUESTER_GROUP_TREND_SQL = q.with_ctes(
        coalesce(p.tickets, 0) AS previous, m.tickets - coalesce(p.tickets, 0) AS change
 FROM monthly m LEFT JOIN monthly p
   ON p.groups_id = m.groups_id AND p.month = m.month - INTERVAL 1 MONTH"""
+
+
+def technician_workload_by_group(tables: HelpdeskTables | ReportInputs,
+                                 as_of: object = DEFAULT_AS_OF,
+                                 technician_role: int = 2) -> DataFrame:
+    """Live tickets open at `as_of` 00:00:00 per assigned technician, with their main group.
+
+    Open follows backlog_age_by_area.  Links are counted per technician
+    before the user and group lookups, so a busy account travels as partial
+    counts.  Columns users_id, groups_id, group_name (NULL when the
+    technician has no eligible group or it does not exist), is_active,
+    open_tickets, oldest_days.
+    """
+    from deskpulse.operators.relational import main_group
+
+    day = parse_date(as_of, "as_of")
+    at = day_start(day)
+    inp = _inputs(tables)
+    t = inp.tickets(require_date=True, columns=["date", "solvedate", "closedate"])
+    t = t.where((F.col("date") <= at)
+                & (F.col("solvedate").isNull() | (F.col("solvedate") > at))
+                & (F.col("closedate").isNull() | (F.col("closedate") > at)))
+    p = inp.tables.participants.where(
+        (F.col("type") == technician_role) & F.col("users_id").isNotNull()
+        & F.col("tickets_id").isNotNull()).select("tickets_id", "users_id").distinct()
+    links = t.select("ticket_id", F.datediff(F.lit(day), F.to_date("date")).alias("age")).join(
+        p, F.col("ticket_id") == F.col("tickets_id"), "inner")
+    per_tech = links.groupBy("users_id").agg(F.count(F.lit(1)).alias("open_tickets"),
+                                             F.max("age").alias("oldest_days"))
+    groups = inp.tables.user_groups.select(F.col("id").alias("groups_id"),
+                                           F.col("name").alias("group_name"))
+    users = inp.tables.users.select(F.col("id").alias("users_id"), "is_active")
+    out = (per_tech.join(main_group(inp.tables.memberships, inp.excluded_groups), "users_id",
+                         "left")
+           .join(groups, "groups_id", "left").join(users, "users_id", "left"))
+    return out.select("users_id", F.when(F.col("group_name").isNotNull(), F.col("groups_id"))
+                      .alias("groups_id"), "group_name", "is_active", "open_tickets",
+                      "oldest_days")
+
+
+TECHNICIAN_WORKLOAD_BY_GROUP_SQL = q.with_ctes(q.MAIN_GROUP) + """
+SELECT l.users_id, g.id AS groups_id, g.name AS group_name, u.is_active,
+       count(*) AS open_tickets, max(l.age) AS oldest_days
+FROM (
+  SELECT DISTINCT p.tickets_id, p.users_id,
+         CAST(DATE '2026-03-15' - CAST(t.date AS DATE) AS INTEGER) AS age
+  FROM tickets t JOIN participants p ON p.tickets_id = t.id AND p.type = 2
+  WHERE t.is_deleted = 0 AND t.date IS NOT NULL AND p.users_id IS NOT NULL
+    AND t.date <= TIMESTAMP '2026-03-15 00:00:00'
+    AND (t.solvedate IS NULL OR t.solvedate > TIMESTAMP '2026-03-15 00:00:00')
+    AND (t.closedate IS NULL OR t.closedate > TIMESTAMP '2026-03-15 00:00:00')
+) l
+LEFT JOIN main_group mg ON mg.users_id = l.users_id
+LEFT JOIN user_groups g ON g.id = mg.groups_id
+LEFT JOIN users u ON u.id = l.users_id
+GROUP BY l.users_id, g.id, g.name, u.is_active"""

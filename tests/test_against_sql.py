@@ -81,6 +81,8 @@ CASES = {
     "backlog_age_by_area": (jobs.backlog_age_by_area, trends.BACKLOG_AGE_BY_AREA_SQL),
     "export_tickets_by_area": (jobs.export_tickets_by_area, exports.EXPORT_TICKETS_BY_AREA_SQL),
     "requester_group_trend": (jobs.requester_group_trend, trends.REQUESTER_GROUP_TREND_SQL),
+    "technician_workload_by_group": (jobs.technician_workload_by_group,
+                                     trends.TECHNICIAN_WORKLOAD_BY_GROUP_SQL),
 }
 
 
