@@ -23,7 +23,7 @@ from deskpulse.constants import (
     FALLBACK_AREA,
     REQUESTER_ROLE,
 )
-from deskpulse.functions.scalar import area_or_fallback, opened_in_range
+from deskpulse.functions.scalar import area_or_fallback
 from deskpulse.operators import hierarchy
 from deskpulse.operators.relational import (
     HOT_KEY_ROWS,
@@ -34,11 +34,13 @@ from deskpulse.operators.relational import (
     hot_keys,
     in_areas,
     live_tickets,
+    opened_between,
     require_area,
     requesters,
     skew_aware_join,
     ticket_requesters,
     ticket_surveys,
+    with_status,
     without_tickets,
 )
 from deskpulse.session import materialize
@@ -109,11 +111,11 @@ class ReportInputs:
         """Live tickets in the range and statuses: ticket_id, itilcategories_id, *columns."""
         t = live_tickets(self.tables.tickets)
         if start is not None and end is not None:
-            t = t.where(opened_in_range(F.col("date"), start, end, whole_end_day))
+            t = opened_between(t, start, end, whole_end_day)
         elif require_date:
             t = t.where(F.col("date").isNotNull())
         if statuses is not None:
-            t = t.where(F.col("status").isin(*list(statuses)))
+            t = with_status(t, statuses)
         return t.select(F.col("id").alias("ticket_id"), "itilcategories_id", *columns)
 
     @cached_property

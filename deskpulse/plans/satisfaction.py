@@ -31,7 +31,7 @@ from deskpulse.functions.scalar import (
     month_start,
     score_as_double,
 )
-from deskpulse.operators.relational import ticket_surveys
+from deskpulse.operators.relational import report_columns, ticket_surveys
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
 from deskpulse.sources.tables import HelpdeskTables
@@ -61,9 +61,9 @@ def satisfaction_rows(tables: HelpdeskTables | ReportInputs, start: dt.date, end
     """Unordered detail rows of the satisfaction report."""
     inp = _inputs(tables)
     sel = inp.selected_surveys(start, end, areas=_areas(area), survey_columns=["comment"])
-    return sel.select("ticket_id", F.col("l2_name").alias("categoria_nivel2"),
-                      F.col("satisfaction").alias("nota_satisfacao"),
-                      F.col("comment").alias("comentario_satisfacao"))
+    return report_columns(sel, {"ticket_id": "ticket_id", "l2_name": "categoria_nivel2",
+                                "satisfaction": "nota_satisfacao",
+                                "comment": "comentario_satisfacao"})
 
 
 def satisfaction_detail(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,

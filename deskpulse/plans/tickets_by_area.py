@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from deskpulse.constants import CLOSED_STATUS, DEFAULT_END, DEFAULT_START, OPEN_STATUSES
 from deskpulse.functions.params import parse_date, parse_statuses
 from deskpulse.functions.scalar import month_start, month_to_date_range
-from deskpulse.operators.relational import count_distinct_tickets, result_total
+from deskpulse.operators.relational import count_distinct_tickets, report_columns, result_total
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
 from deskpulse.sources.sql import bound_query
@@ -76,8 +76,9 @@ def group_area_counts(tables: HelpdeskTables | ReportInputs, start: dt.date | No
     else:
         alias = "qtde_chamados"
         agg = count_distinct_tickets(rows, keys, "ticket_id", alias)
-    return agg.select(*by, "groups_id", F.col("group_name").alias("grupo_requisitante"),
-                      F.col("area").alias("categoria_nivel2"), alias)
+    names = {**{k: k for k in by}, "groups_id": "groups_id",
+             "group_name": "grupo_requisitante", "area": "categoria_nivel2", alias: alias}
+    return report_columns(agg, names)
 
 
 def tickets_by_area(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
