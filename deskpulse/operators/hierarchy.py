@@ -145,7 +145,7 @@ def _flag_pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
         "pending_id", "frontier")
 
 
-def _pending_checks() -> list[Column]:
+def _pending_counts() -> list[Column]:
     return [F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("pending"), 1)).alias("pending")]
 
 
@@ -159,7 +159,7 @@ def checked_area_map(categories: DataFrame, level: int = AREA_LEVEL,
     the result never depends on `steps`.
     """
     flagged = _flag_pending(climb(categories, level, steps), categories)
-    written, stats = checked_checkpoint(flagged, *_pending_checks())
+    written, stats = checked_checkpoint(flagged, *_pending_counts())
     if stats["pending"] == 0:
         return written.drop("pending"), int(stats["rows"])
     return materialize(area_map_recursive(categories, level)), int(stats["rows"])
@@ -232,7 +232,7 @@ def union_steps(layers: list[DataFrame]) -> DataFrame:
 def closure(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
     """The closure with names: bounded joins when the tree is shallow enough, else recursion."""
     flagged = _flag_pending(closure_bounded(categories, steps), categories)
-    written, stats = checked_checkpoint(flagged, *_pending_checks())
+    written, stats = checked_checkpoint(flagged, *_pending_counts())
     if stats["pending"] == 0:
         return written.drop("pending")
     return materialize(closure_with_names(categories))
