@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.components import components
 from deskpulse.llm.tables import read_table, stored
-from deskpulse.llm.text import exact_words, ngram_hashes, split_words
+from deskpulse.llm.text import ngram_hashes
+from deskpulse.llm.windows import text_bytes, word_symbols
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -34,7 +35,7 @@ SIGNATURE = "doc_id long, n_shingles long, digest binary, filters array<long>"
 
 def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """The distinct word sequences of a text as sorted hashes; a shorter text is one sequence."""
-    hashes = exact_words.of(split_words(text, lower=True))
+    hashes = word_symbols(text_bytes(text), lower=True)
     return np.unique(ngram_hashes(hashes, min(words, max(len(hashes), 1))))
 
 

@@ -45,14 +45,12 @@ def bare(word: bytes) -> bytes:
     return word.lower().strip(PUNCTUATION)
 
 
-exact_words = WordHashes()
 bare_words = WordHashes(bare)
 
 
-def split_words(text: str | None, lower: bool = False) -> list[bytes]:
-    """The words of a text as UTF-8; `lower` changes A-Z only. Null has none."""
-    raw = (text or "").encode("utf-8", "surrogatepass")
-    return (raw.lower() if lower else raw).split()
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text as UTF-8. Null has none."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
