@@ -67,9 +67,10 @@ def parse_page(value: object) -> int | None:
     if isinstance(value, int):
         return value
     if isinstance(value, str):
-        text = value.strip()
-        if text.lstrip("-").isdigit() and text not in ("-", ""):
-            return int(text)
+        try:
+            return int(value)
+        except ValueError:
+            return None
     return None
 
 

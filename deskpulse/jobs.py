@@ -236,7 +236,7 @@ def validate_surveys(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshots and exports.
 def load_helpdesk_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot.load_helpdesk_snapshot(read_parquet_tables(spark, root, verify=True),
+    return snapshot.load_helpdesk_snapshot(_t(spark, root),
                                            run_folder(spark, "snapshot"))
 
 
@@ -259,6 +259,21 @@ def export_tickets_by_area(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def export_satisfaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write one area's satisfaction CSV and return its lines as read back."""
+    path = exports.export_satisfaction(_t(spark, root), run_folder(spark, "satisfaction_csv"),
+                                       single_file=True)
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def satisfaction_sentence(spark: SparkSession, root: str) -> DataFrame:
+    return satisfaction.satisfaction_sentence(_t(spark, root))
+
+
+def satisfaction_page_info(spark: SparkSession, root: str) -> DataFrame:
+    return pages.satisfaction_page_info(_t(spark, root))
+
+
 def tickets_by_area_collated(spark: SparkSession, root: str) -> DataFrame:
     return tba.tickets_by_area_collated(_t(spark, root))
 

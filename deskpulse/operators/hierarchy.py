@@ -1,179 +1,99 @@
-"""Category tree operators: the ancestor walk, the area map and the closure.
+"""Category tree operators: the closure, and the walk and area map read from it.
 
 The category table is an adjacency list (`itilcategories_id` is the parent
-id, 0 for a root).  Climbing it is expressed as recursive common table
-expressions, which Spark evaluates as an iterated join until no row is added;
-the tree is a fixed-size dimension (hundreds of rows), so each iteration is a
-small job whatever the size of the ticket tables.
+id, 0 for a root).  One recursive statement lists every category with each of
+its ancestors; everything else about the tree is a filter or an aggregate of
+that list.  The tree is a fixed-size dimension (hundreds of rows), so the
+recursion is a few small jobs whatever the size of the ticket tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deskpulse.constants import AREA_LEVEL
 from deskpulse.functions.scalar import value_at_level
 from deskpulse.session import checked_checkpoint, materialize
 
-# Parent moves made in one pipelined stage before checking that every chain
-# ended; deeper trees fall back to the recursive expressions.
-CLIMB_STEPS = 8
-
-# One row per category per node visited while climbing towards the first
-# node of the wanted stored level.  The seed is the category itself; each
-# step moves rows that have not found the level yet to their parent.  A
-# missing parent (0 or an absent id) ends the climb because the join finds no
-# row.  Duplicated rows are kept (UNION ALL).
-_WALK_SQL = """
-WITH RECURSIVE walk AS (
-  SELECT c.id AS cat_id,
-         c.itilcategories_id AS parent_id,
-         c.level AS level,
-         c.completename AS completename,
-         CASE WHEN c.level = {level} THEN c.id END AS l2_id,
-         CASE WHEN c.level = {level} THEN c.completename END AS l2_name
-  FROM {categories} c
-  UNION ALL
-  SELECT w.cat_id,
-         p.itilcategories_id,
-         p.level,
-         p.completename,
-         CASE WHEN p.level = {level} THEN p.id ELSE w.l2_id END,
-         CASE WHEN p.level = {level} THEN p.completename ELSE w.l2_name END
-  FROM walk w
-  JOIN {categories} p ON p.id = w.parent_id
-  WHERE w.l2_id IS NULL
-)
-SELECT cat_id, parent_id, level, completename, l2_id, l2_name FROM walk
-"""
-
 # Every (category, ancestor-or-self) pair reachable through existing rows.
 _CLOSURE_SQL = """
 WITH RECURSIVE up AS (
   SELECT c.id AS cat_id, c.id AS ancestor_id, 0 AS distance, c.level AS ancestor_level,
-         c.name AS ancestor_name, c.itilcategories_id AS next_parent
+         c.name AS ancestor_name, c.completename AS ancestor_path,
+         c.itilcategories_id AS next_parent
   FROM {categories} c
   UNION ALL
-  SELECT u.cat_id, p.id, u.distance + 1, p.level, p.name, p.itilcategories_id
+  SELECT u.cat_id, p.id, u.distance + 1, p.level, p.name, p.completename, p.itilcategories_id
   FROM up u
   JOIN {categories} p ON p.id = u.next_parent
 )
-SELECT cat_id, ancestor_id, distance, ancestor_level, ancestor_name, next_parent FROM up
+SELECT * FROM up
 """
 
 
-def ancestor_walk(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
-    """Climb from every category until a node of stored `level` is reached.
-
-    Columns: cat_id, parent_id, level, completename, l2_id, l2_name, one row
-    per node visited.  The stored level is trusted even where it is not the
-    true depth; a NULL level never matches.  A parent cycle without a node of
-    the level runs into Spark's recursion limit and fails.
-    """
-    return categories.sparkSession.sql(
-        _WALK_SQL.replace("{level}", str(int(level))),
-        categories=categories.select("id", "itilcategories_id", "level", "completename"),
-    )
+def closure_of(categories: DataFrame) -> DataFrame:
+    """All (cat_id, ancestor_id) pairs with the ancestor's distance, level, name and path.
 
-
-def area_map_recursive(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
-    """The area map from the full recursive walk (any depth).
-
-    The walk leaves at most one row per category with a non-NULL area, so
-    MAX simply picks it; roots, orphans and chains without such a node get
-    NULL in both columns.
+    `next_parent` is the ancestor's own parent id; on the topmost row of a
+    category it tells how the chain ends (0 for a root, another id when the
+    parent row is missing).  A parent cycle runs into Spark's recursion limit
+    and fails.
     """
-    walk = ancestor_walk(categories, level)
-    return walk.groupBy("cat_id").agg(
-        F.max("l2_id").alias("l2_id"), F.max("l2_name").alias("l2_name")
-    )
+    return categories.sparkSession.sql(_CLOSURE_SQL, categories=categories.select(
+        "id", "itilcategories_id", "level", "name", "completename"))
 
 
-def _nodes(categories: DataFrame) -> DataFrame:
-    return categories.select(
-        F.col("id").alias("n_id"), F.col("itilcategories_id").alias("n_parent"),
-        F.col("level").alias("n_level"), F.col("completename").alias("n_path"),
-        F.col("name").alias("n_name"))
+def closure(categories: DataFrame) -> DataFrame:
+    """The closure, written once to the shared folder."""
+    return materialize(closure_of(categories))
 
 
-def climb(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STEPS
-          ) -> DataFrame:
-    """The area map after at most `steps` parent moves: cat_id, l2_id, l2_name, frontier.
-
-    Each step is one hash join of the rows still climbing with the category
-    table, so the whole climb is a single pipelined stage over a broadcast
-    of the (fixed-size) tree.  `frontier` is the next parent id to inspect;
-    it is NULL once the climb found its node or left the tree, so a non-NULL
-    frontier that names an existing row means the chain is deeper than
-    `steps`.
-    """
-    nodes = _nodes(categories)
-    hit = F.coalesce(F.col("n_level") == F.lit(level), F.lit(False))
-    cur = nodes.select(
-        F.col("n_id").alias("cat_id"),
-        value_at_level(F.col("n_level"), F.col("n_id"), level).alias("l2_id"),
-        value_at_level(F.col("n_level"), F.col("n_path"), level).alias("l2_name"),
-        F.when(~hit, F.col("n_parent")).alias("frontier"))
-    for _ in range(steps):
-        cur = parent_step(cur, nodes, level)
-    return cur
+def _distance_at(level: int) -> Column:
+    return F.when(F.col("ancestor_level") == level, F.col("distance"))
 
 
-def parent_step(state: DataFrame, nodes: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
-    """Move every unresolved climb one parent up.
+def ancestor_walk(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
+    """The nodes from every category up to its nearest ancestor-or-self of stored `level`.
 
-    `state` has cat_id, l2_id, l2_name, frontier; rows whose frontier is
-    NULL (resolved, or out of the tree) pass through unchanged.  A parent of
-    the wanted level resolves the row; a missing parent ends it.
+    Columns: cat_id, parent_id, level, completename, l2_id, l2_name, one row
+    per node; the last two are set on the node of that level only.  A chain
+    without one is listed to its end.  The stored level is trusted even where
+    it is not the true depth; a NULL level never matches.
     """
-    j = state.join(nodes, state["frontier"] == nodes["n_id"], "left")
-    found = F.col("n_id").isNotNull() & F.coalesce(F.col("n_level") == F.lit(level),
-                                                    F.lit(False))
-    return j.select(
-        "cat_id",
-        F.when(found, F.col("n_id")).otherwise(F.col("l2_id")).alias("l2_id"),
-        F.when(found, F.col("n_path")).otherwise(F.col("l2_name")).alias("l2_name"),
-        F.when(F.col("n_id").isNotNull() & ~found, F.col("n_parent")).alias("frontier"))
-
-
-def _flag_pending(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add `pending`: the row's frontier names an existing category (the chain goes on)."""
-    ids = _nodes(categories).select(F.col("n_id").alias("pending_id"))
-    probe = rows.join(ids, rows["frontier"] == ids["pending_id"], "left")
-    return probe.withColumn("pending", F.col("pending_id").isNotNull()).drop(
-        "pending_id", "frontier")
-
-
-def _pending_counts() -> list[Column]:
-    return [F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("pending"), 1)).alias("pending")]
-
+    nearest = F.min(_distance_at(level)).over(Window.partitionBy("cat_id"))
+    return (closure_of(categories).withColumn("nearest", nearest)
+            .where(F.col("nearest").isNull() | (F.col("distance") <= F.col("nearest")))
+            .select("cat_id", F.col("next_parent").alias("parent_id"),
+                    F.col("ancestor_level").alias("level"),
+                    F.col("ancestor_path").alias("completename"),
+                    *(value_at_level(F.col("ancestor_level"), F.col(c), level).alias(name)
+                      for c, name in (("ancestor_id", "l2_id"), ("ancestor_path", "l2_name")))))
+
+
+def nearest_at_level(closure: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
+    """cat_id, l2_id, l2_name: each category's nearest ancestor-or-self of stored `level`."""
+    distance = _distance_at(level)
+    return closure.groupBy("cat_id").agg(
+        F.min_by("ancestor_id", distance).alias("l2_id"),
+        F.min_by("ancestor_path", distance).alias("l2_name"))
 
-def checked_area_map(categories: DataFrame, level: int = AREA_LEVEL,
-                     steps: int = CLIMB_STEPS) -> tuple[DataFrame, int]:
-    """(area map, number of categories).
 
-    The bounded climb is checkpointed to the shared folder, and the pass
-    that writes it also counts the categories and the chains left
-    unfinished.  When there are any, the recursive walk is used instead, so
-    the result never depends on `steps`.
-    """
-    flagged = _flag_pending(climb(categories, level, steps), categories)
-    written, stats = checked_checkpoint(flagged, *_pending_counts())
-    if stats["pending"] == 0:
-        return written.drop("pending"), int(stats["rows"])
-    return materialize(area_map_recursive(categories, level)), int(stats["rows"])
+def checked_area_map(categories: DataFrame, level: int = AREA_LEVEL) -> tuple[DataFrame, int]:
+    """(area map, number of categories), written and counted in one pass."""
+    written, stats = checked_checkpoint(nearest_at_level(closure_of(categories), level),
+                                        F.count(F.lit(1)).alias("rows"))
+    return written, int(stats["rows"])
 
 
-def area_map(categories: DataFrame, level: int = AREA_LEVEL, steps: int = CLIMB_STEPS
-             ) -> DataFrame:
+def area_map(categories: DataFrame, level: int = AREA_LEVEL) -> DataFrame:
     """One row per category: cat_id, l2_id, l2_name of its nearest `level` node.
 
-    The stored level is trusted even where it is not the true depth; a NULL
-    level never matches.  Roots, orphans (a missing parent ends the climb)
-    and chains without such a node get NULL in both columns.
+    Roots, orphans (a missing parent ends the chain) and chains without such
+    a node get NULL in both columns.
     """
-    return checked_area_map(categories, level, steps)[0]
+    return checked_area_map(categories, level)[0]
 
 
 def area_map_at_level(categories: DataFrame, level: int = 3) -> DataFrame:
@@ -183,61 +103,6 @@ def area_map_at_level(categories: DataFrame, level: int = 3) -> DataFrame:
     )
 
 
-def closure_with_names(categories: DataFrame) -> DataFrame:
-    """All (cat_id, ancestor_id) pairs with distance, level, name and the next parent id.
-
-    `next_parent` is the ancestor's own parent id; on the topmost row of a
-    category it tells how the chain ends (0 for a root, another id when the
-    parent row is missing).
-    """
-    return categories.sparkSession.sql(
-        _CLOSURE_SQL,
-        categories=categories.select("id", "itilcategories_id", "level", "name"),
-    )
-
-
-def closure_bounded(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
-    """The closure built from `steps` joins unioned together, plus the last frontier.
-
-    Columns as `closure_with_names`, and `frontier`: on rows at distance
-    `steps`, the ancestor's parent id (the chain may continue there).
-    """
-    nodes = _nodes(categories)
-    seed = nodes.select(F.col("n_id").alias("cat_id"), F.col("n_id").alias("ancestor_id"),
-                        F.lit(0).alias("distance"), F.col("n_level").alias("ancestor_level"),
-                        F.col("n_name").alias("ancestor_name"),
-                        F.col("n_parent").alias("next_parent"))
-    layers = [seed]
-    cur = seed
-    for _ in range(steps):
-        j = cur.join(nodes, cur["next_parent"] == nodes["n_id"], "inner")
-        cur = j.select("cat_id", F.col("n_id").alias("ancestor_id"),
-                       (F.col("distance") + 1).alias("distance"),
-                       F.col("n_level").alias("ancestor_level"),
-                       F.col("n_name").alias("ancestor_name"),
-                       F.col("n_parent").alias("next_parent"))
-        layers.append(cur)
-    return union_steps(layers).withColumn("frontier", F.when(F.col("distance") == steps,
-                                             F.col("next_parent")))
-
-
-def union_steps(layers: list[DataFrame]) -> DataFrame:
-    """UNION ALL of a seed and its step results, duplicates kept."""
-    out = layers[0]
-    for layer in layers[1:]:
-        out = out.unionByName(layer)
-    return out
-
-
-def closure(categories: DataFrame, steps: int = CLIMB_STEPS) -> DataFrame:
-    """The closure with names: bounded joins when the tree is shallow enough, else recursion."""
-    flagged = _flag_pending(closure_bounded(categories, steps), categories)
-    written, stats = checked_checkpoint(flagged, *_pending_counts())
-    if stats["pending"] == 0:
-        return written.drop("pending")
-    return materialize(closure_with_names(categories))
-
-
 def category_closure(categories: DataFrame) -> DataFrame:
     """All ancestor–descendant pairs: cat_id, ancestor_id, distance, ancestor_level."""
     return closure(categories).select(

@@ -37,7 +37,12 @@ def live_tickets(tickets: DataFrame) -> DataFrame:
 
 def opened_between(tickets: DataFrame, start: dt.date, end: dt.date,
                    whole_end_day: bool = False) -> DataFrame:
-    """Tickets opened in the inclusive range; the end is midnight by default."""
+    """Tickets opened in the inclusive range; the end is midnight by default.
+
+    A table partitioned by month is cut to the range's months first.
+    """
+    if "month" in tickets.columns:
+        tickets = tickets.where(F.col("month").between(start.replace(day=1), end.replace(day=1)))
     return tickets.where(opened_in_range(F.col("date"), start, end, whole_end_day))
 
 

@@ -187,12 +187,20 @@ ENDS_CTE = """ends AS (
   FROM up GROUP BY cat_id
 )"""
 
-CATEGORY_ANCESTOR_WALK_SQL = _rows(q.WALK) + "SELECT * FROM walk"
+CATEGORY_ANCESTOR_WALK_SQL = _rows(q.ANCESTORS) + """
+SELECT a.cat_id, node.itilcategories_id AS parent_id, node.level, node.completename,
+       CASE WHEN node.level = 2 THEN node.id END AS l2_id,
+       CASE WHEN node.level = 2 THEN node.completename END AS l2_name
+FROM ancestors a JOIN categories node ON node.id = a.node_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM ancestors b JOIN categories lower_node ON lower_node.id = b.node_id
+  WHERE b.cat_id = a.cat_id AND b.steps < a.steps AND lower_node.level = 2)"""
 
-CATEGORY_AREA_MAP_SQL = _rows(q.WALK, q.AREA_MAP) + "SELECT * FROM area_map"
+CATEGORY_AREA_MAP_SQL = _rows(q.ANCESTORS, q.AREA_MAP) + "SELECT * FROM area_map"
 
-AREA_MAP_AT_LEVEL_SQL = _rows(q.WALK.replace("level = 2", "level = 3")) + """
-SELECT cat_id, max(l2_id) AS target_id, max(l2_name) AS target_name FROM walk GROUP BY cat_id"""
+AREA_MAP_AT_LEVEL_SQL = _rows(
+    q.ANCESTORS, q.AREA_MAP.replace("level = 2", "level = 3")) + """
+SELECT cat_id, l2_id AS target_id, l2_name AS target_name FROM area_map"""
 
 CATEGORY_CLOSURE_SQL = _rows(CLOSURE_CTE) + """
 SELECT cat_id, ancestor_id, CAST(distance AS INTEGER) AS distance, ancestor_level FROM up"""
@@ -224,7 +232,7 @@ CATEGORY_SUBTREE_TICKET_COUNTS_SQL = _rows(
                  WHERE u.ancestor_id = c.id), 0) AS subtree_tickets
 FROM categories c LEFT JOIN own o ON o.cat_id = c.id"""
 
-UNCATEGORISED_TICKETS_BY_REASON_SQL = _rows(q.WALK, q.AREA_MAP, CLOSURE_CTE, ENDS_CTE) + f"""
+UNCATEGORISED_TICKETS_BY_REASON_SQL = _rows(q.ANCESTORS, q.AREA_MAP, CLOSURE_CTE, ENDS_CTE) + f"""
 SELECT reason, count(*) AS tickets FROM (
   SELECT CASE WHEN t.itilcategories_id IS NULL THEN 'null'
               WHEN t.itilcategories_id = 0 THEN 'none'

@@ -78,7 +78,7 @@ class ReportInputs:
         """Whether the area map is small enough to broadcast.
 
         The map has exactly one row per category; the row count is measured
-        by the same small job that checks the climb.
+        by the same small job that writes it.
         """
         return self._checked_map[1] <= MAX_BROADCAST_ROWS
 

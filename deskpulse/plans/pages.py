@@ -106,6 +106,15 @@ def satisfaction_page(tables: HelpdeskTables | ReportInputs, start: object = DEF
         ticket_link(F.col("ticket_id"), base_url).alias("ticket_link"))
 
 
+def satisfaction_page_info(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
+                           end: object = DEFAULT_END, area: str = DEFAULT_AREA,
+                           page: object = 1, size: int = PAGE_SIZE) -> DataFrame:
+    """Where a page of an area's surveys stands: number, page count, neighbours, row total."""
+    detail = satisfaction_rows(_inputs(tables), parse_date(start, "start"),
+                               parse_date(end, "end"), area)
+    return page_info(detail, page, size)
+
+
 def _page_sql(ctes: str, rows: str, order: str, requested: int, columns: str) -> str:
     return ctes + f""",
 ordered AS (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM ({rows}) r),

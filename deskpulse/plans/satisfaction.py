@@ -27,9 +27,12 @@ from deskpulse.functions.params import parse_date
 from deskpulse.functions.scalar import (
     area_label,
     comment_preview,
+    display_date,
+    display_mean,
     mean_or_zero,
     month_start,
     score_as_double,
+    summary_text,
 )
 from deskpulse.operators.relational import report_columns, ticket_surveys
 from deskpulse.plans import sql_fragments as q
@@ -97,6 +100,25 @@ def summarize(detail: DataFrame, area: str, start: dt.date, end: dt.date,
     )
 
 
+# The sentence above the satisfaction table, as the web page words it.
+SUMMARY_SENTENCE = ("O departamento {} obteve {} respostas de pesquisa de satisfação entre {} e {} "
+                    "e obteve uma média de {} na avaliação de pesquisa de satisfação.")
+
+
+def satisfaction_sentence(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
+                          end: object = DEFAULT_END, area: str = DEFAULT_AREA,
+                          labels: Mapping[str, str] | None = None) -> DataFrame:
+    """The summary as a sentence: day/month/year dates and a two-decimal mean.
+
+    One row, `sentence`; null when the area has no answered survey in the range.
+    """
+    summary = satisfaction_summary(tables, start, end, area, labels)
+    text = summary_text(SUMMARY_SENTENCE, F.col("area_label"), F.col("total"),
+                        display_date(F.col("inicio")), display_date(F.col("fim")),
+                        display_mean(F.col("media")))
+    return summary.select(F.when(F.col("total") > 0, text).alias("sentence"))
+
+
 def satisfaction_summary(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
                          end: object = DEFAULT_END, area: str = DEFAULT_AREA,
                          labels: Mapping[str, str] | None = None) -> DataFrame:
@@ -225,7 +247,10 @@ def survey_comment_search(tables: HelpdeskTables | ReportInputs, term: str = "de
         raise ValueError("search term must be a non-empty string")
     inp = _inputs(tables)
     s = inp.surveys(columns=["comment"]).where(F.col("comment").isNotNull())
-    hit = F.instr(F.lower(F.col("comment")), term.lower()) > 0
+    # Lower case of single characters: the capitals whose lower case depends on
+    # their neighbours, or is longer than one character, are mapped first.
+    plain = F.lower(F.translate(F.col("comment"), "İΣ", "iσ"))
+    hit = F.instr(plain, term.translate(str.maketrans("İΣ", "iσ")).lower()) > 0
     return s.where(hit).dropDuplicates(["survey_id"]).select(
         "survey_id", F.col("s_ticket").alias("tickets_id"), "satisfaction", "comment")
 
@@ -315,7 +340,7 @@ SCORE_DISTRIBUTION_BY_AREA_SQL = q.with_ctes(
        count(*) / sum(count(*)) OVER (PARTITION BY area) AS share
 FROM selected GROUP BY area, satisfaction"""
 
-SURVEY_RESPONSE_RATE_BY_AREA_SQL = q.with_ctes(q.WALK, q.AREA_MAP, q.SURVEYS_ONCE) + f"""
+SURVEY_RESPONSE_RATE_BY_AREA_SQL = q.with_ctes(q.ANCESTORS, q.AREA_MAP, q.SURVEYS_ONCE) + f"""
 SELECT coalesce(am.l2_name, {q.FALLBACK_SQL}) AS area, count(*) AS sent,
        count(s.satisfaction) AS answered, count(s.satisfaction) / count(*) AS rate
 FROM tickets t

@@ -94,7 +94,7 @@ def requester_group_trend(tables: HelpdeskTables | ReportInputs, status: int | N
                       (F.col("tickets") - F.col("previous")).cast("bigint").alias("change"))
 
 
-BACKLOG_AGE_BY_AREA_SQL = q.with_ctes(q.WALK, q.AREA_MAP) + f"""
+BACKLOG_AGE_BY_AREA_SQL = q.with_ctes(q.ANCESTORS, q.AREA_MAP) + f"""
 SELECT area, age_bucket, count(*) AS tickets, max(age) AS oldest_days FROM (
   SELECT coalesce(am.l2_name, {q.FALLBACK_SQL}) AS area,
          CAST(DATE '2026-03-15' - CAST(t.date AS DATE) AS INTEGER) AS age,

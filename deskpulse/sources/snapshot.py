@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.scalar import month_start
-from deskpulse.sources.tables import TABLE_NAMES, HelpdeskTables
+from deskpulse.sources.tables import TABLE_NAMES, HelpdeskTables, table_path
 
 
 def load_helpdesk_snapshot(tables: HelpdeskTables, target: str,
                            names: Iterable[str] = TABLE_NAMES) -> DataFrame:
-    """Copy each table, conformed to its declared schema, to `target/<name>`.
+    """Copy each table, conformed to its declared schema, to `target/<name>.parquet`, where the reports read it.
 
     A source with a missing or mistyped column fails before anything is
     written.  Rows read are counted on the source (for Parquet the count
@@ -30,7 +30,7 @@ def load_helpdesk_snapshot(tables: HelpdeskTables, target: str,
     spark = next(iter(frames.values())).sparkSession
     counts = []
     for name, df in frames.items():
-        path = f"{target.rstrip('/')}/{name}"
+        path = table_path(target, name)
         rows_read = df.count()
         df.write.mode("overwrite").parquet(path)
         rows_written = spark.read.parquet(path).count()
@@ -38,21 +38,20 @@ def load_helpdesk_snapshot(tables: HelpdeskTables, target: str,
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def partition_tickets_by_month(tables: HelpdeskTables, target: str,
-                               partitions: int | None = None) -> DataFrame:
+def partition_tickets_by_month(tables: HelpdeskTables, target: str) -> DataFrame:
     """Write tickets partitioned by the first day of their opening month.
 
-    Rows are range-partitioned on (month, id) before the write, so each task
-    writes one or two months and a busy month is spread over several tasks
-    instead of one.  Only the months present in this run are replaced
+    Written as a snapshot's `tickets.parquet`, the table lets date-range reports
+    read only the months they need.  Rows are rebalanced by month before the
+    write: adaptive execution gives a busy month several tasks and joins small
+    ones.  Only the months present in this run are replaced
     (dynamic partition overwrite); tickets without a date go to the NULL
     month.  Returns month, tickets, deleted, read back from the written table.
     """
     tickets = tables.tickets
     spark = tickets.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = tickets.withColumn("month", month_start(F.col("date")))
-    (out.repartitionByRange(n, "month", "id").write.mode("overwrite")
+    (out.hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
     written = spark.read.parquet(target)
     return written.groupBy("month").agg(

@@ -59,6 +59,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
         if src.dataType != field.dataType:
             col = col.cast(field.dataType)
         cols.append(col.alias(field.name))
+    if table == "tickets" and "month" in present:  # the partitions of a table by month
+        cols.append(F.col("month"))
     return df.select(*cols)
 
 
@@ -127,19 +129,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet_tables(spark: SparkSession, root: str, verify: bool = False) -> HelpdeskTables:
+def read_parquet_tables(spark: SparkSession, root: str) -> HelpdeskTables:
     """Lazy bundle over a snapshot folder holding `<name>.parquet` per table.
 
-    By default each table is read with its declared schema, which needs no
-    schema discovery and fails at read time on a column of another physical
-    type.  `verify=True` first reads the files' own schemas and rejects a
-    missing or mistyped column before any job runs; snapshot loading uses it,
-    so reports over a loaded snapshot can trust the declared schema.
+    The files' own schemas are read first, so a missing or mistyped column
+    raises an error instead of reading as NULL.
     """
-    if verify:
-        return HelpdeskTables(lambda name: spark.read.parquet(table_path(root, name)))
-    return HelpdeskTables(
-        lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
+    return HelpdeskTables(lambda name: spark.read.parquet(table_path(root, name)))
 
 
 def read_jdbc_tables(

@@ -8,9 +8,11 @@ stored one only when its `date_mod` is later; an equal `date_mod` keeps the
 stored row, so replaying a batch changes nothing.
 
 Each batch's merged ranges are first written to a staging folder named by
-the batch id and only then published into the table.  A restart replays the
-last uncommitted batch: when its staging folder is complete it is published
-again as it is, so a stop in the middle of a publish cannot lose rows.
+the batch id, then a marker says that they are whole, and only then are they
+published into the table.  A restart replays the last uncommitted batch: with
+its marker the staged ranges are published again as they are, without it the
+table is still untouched and they are staged anew.  A stop at any point loses
+no rows.
 """
 
 from __future__ import annotations
@@ -51,17 +53,20 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root:
     """Merge one batch of ticket versions into the table at `table_path`."""
     spark = batch.sparkSession
     staging = f"{staging_root.rstrip('/')}/batch_id={batch_id}"
-    staged = _read_or_none(spark, staging)
-    if staged is None:
+    marker = f"{staging_root.rstrip('/')}/staged/batch_id={batch_id}"
+    if _read_or_none(spark, marker) is None:
         incoming = batch.select(*COLUMNS)
-        ranges = incoming.select(F.floor(F.col("id") / range_width).alias("id_range")).distinct()
         current = _read_or_none(spark, table_path)
         if current is not None:
-            current = current.join(F.broadcast(ranges), "id_range", "left_semi")
+            # One value per touched range, given as literals so that the scan
+            # opens only those partitions.
+            touched = incoming.select(F.floor(F.col("id") / range_width).alias("r")).distinct()
+            current = current.where(F.col("id_range").isin([r.r for r in touched.collect()]))
         merged = newest_rows(current, incoming)
         merged = merged.withColumn("id_range", F.floor(F.col("id") / range_width))
         merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
+        spark.range(1).write.mode("overwrite").parquet(marker)
+    staged = spark.read.parquet(staging)
     (staged.repartition("id_range").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(table_path))
 

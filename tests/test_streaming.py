@@ -94,3 +94,14 @@ def test_daily_answers_stream_survives_restart(spark, data_dir, scratch):
     want = once.groupBy(F.to_date("date_answered").alias("day")).agg(
         F.count(F.lit(1)).alias("answered"), F.avg("satisfaction").alias("media")).collect()
     assert normalise(got) == normalise(want)
+
+
+def test_merge_stages_again_after_a_stop_within_staging(spark, data_dir, scratch):
+    tickets = read_parquet_tables(spark, f"{data_dir}/sf0.001").tickets
+    table, staging = f"{scratch}/table", f"{scratch}/staging"
+    # What a stop during the write leaves: some of the batch's rows, no marker.
+    tickets.where("id % 4 = 0").selectExpr("*", "0L AS id_range").write.parquet(
+        f"{staging}/batch_id=0")
+    merge.merge_batch(tickets, 0, table, staging)
+    merge.merge_batch(tickets, 0, table, staging)
+    assert spark.read.parquet(table).count() == tickets.count()

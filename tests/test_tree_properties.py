@@ -54,20 +54,20 @@ def as_tables(spark, rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=forests(), level=st.integers(1, 3), steps=st.integers(1, 4))
-def test_area_map_equals_parent_walk(spark, rows, level, steps):
+@given(rows=forests(), level=st.integers(1, 3))
+def test_area_map_equals_parent_walk(spark, rows, level):
     cats = as_tables(spark, rows).categories
     want = brute_area(rows, level)
-    fast = {r.cat_id: r.l2_id for r in hierarchy.area_map(cats, level, steps).collect()}
+    fast = {r.cat_id: r.l2_id for r in hierarchy.area_map(cats, level).collect()}
     assert fast == want
-    rec = {r.cat_id: r.l2_id for r in hierarchy.area_map_recursive(cats, level).collect()}
-    assert rec == want
+    walk = hierarchy.ancestor_walk(cats, level).where("l2_id IS NOT NULL").collect()
+    assert {r.cat_id: r.l2_id for r in walk} == {k: v for k, v in want.items() if v}
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=forests(), steps=st.integers(1, 4))
-def test_closure_equals_parent_walk(spark, rows, steps):
+@given(rows=forests())
+def test_closure_equals_parent_walk(spark, rows):
     cats = as_tables(spark, rows).categories
     got = {(r.cat_id, r.ancestor_id, r.distance)
-           for r in hierarchy.closure(cats, steps).collect()}
+           for r in hierarchy.closure(cats).collect()}
     assert got == brute_closure(rows)
