@@ -202,37 +202,3 @@ def count_distinct_tickets(df: DataFrame, keys: list[str], ticket_col: str = "ti
     collects its tickets in one task.
     """
     return df.groupBy(*keys).agg(F.countDistinct(ticket_col).alias(alias))
-
-
-# A join key with more rows than this is handled apart from the shuffle.
-HOT_KEY_ROWS = 2_000_000
-
-
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys of `df` holding more than `hot_rows` rows: one column `key`.
-
-    The count per key is combined map-side before its shuffle, so a hot key
-    travels as one partial count per partition.  At most rows/hot_rows keys
-    can qualify, which bounds the result for broadcasting.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > hot_rows).select(key)
-
-
-def skew_aware_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None
-                    ) -> DataFrame:
-    """Inner equi-join of `left` and `right` on `key` that keeps hot keys out of the shuffle.
-
-    `right` must hold at most one row per key (a dimension such as the
-    counted users).  Rows of `left` whose key is in `hot` are joined
-    map-side against a broadcast of just those keys' `right` rows; the other
-    rows take an ordinary shuffle join, in which no partition holds a hot
-    key.  With no hot keys this is the plain join.
-    """
-    if hot is None:
-        return left.join(right, key, "inner")
-    keys = F.broadcast(hot)
-    cold = left.join(keys, key, "left_anti").join(right, key, "inner")
-    hot_right = F.broadcast(right.join(keys, key, "left_semi"))
-    warm = left.join(keys, key, "left_semi").join(hot_right, key, "inner")
-    return cold.unionByName(warm)

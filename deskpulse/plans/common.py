@@ -26,24 +26,21 @@ from deskpulse.constants import (
 from deskpulse.functions.scalar import area_or_fallback
 from deskpulse.operators import hierarchy
 from deskpulse.operators.relational import (
-    HOT_KEY_ROWS,
     answered_surveys,
     attach_area,
+    attach_main_group,
     blocking_participants,
     counted_users,
-    hot_keys,
     in_areas,
     live_tickets,
     opened_between,
     require_area,
     requesters,
-    skew_aware_join,
     ticket_requesters,
     ticket_surveys,
     with_status,
     without_tickets,
 )
-from deskpulse.session import materialize
 from deskpulse.sources.tables import HelpdeskTables
 
 # Largest dimension, in rows, that is shipped to every executor as a
@@ -59,7 +56,7 @@ class ReportInputs:
                  requester_role: int = REQUESTER_ROLE,
                  excluded_users: Iterable[int] = EXCLUDED_USERS,
                  blocking_roles: Iterable[int] = BLOCKING_ROLES,
-                 fallback: str = FALLBACK_AREA, hot_rows: int = HOT_KEY_ROWS) -> None:
+                 fallback: str = FALLBACK_AREA) -> None:
         self.tables = tables
         self.level = level
         self.excluded_groups = tuple(excluded_groups)
@@ -67,7 +64,6 @@ class ReportInputs:
         self.excluded_users = tuple(excluded_users)
         self.blocking_roles = tuple(blocking_roles)
         self.fallback = fallback
-        self.hot_rows = hot_rows
 
     @cached_property
     def _checked_map(self) -> tuple[DataFrame, int]:
@@ -120,36 +116,29 @@ class ReportInputs:
 
     @cached_property
     def counted_users(self) -> DataFrame:
-        """users_id, groups_id, group_name of users whose requests count."""
+        """users_id, groups_id, group_name of users whose requests count.
+
+        The rows are rebalanced, so a join on users_id shuffles both of its
+        sides and adaptive execution can split the partition of a hot user.
+        """
         t = self.tables
-        return counted_users(t.users, t.memberships, t.user_groups, self.excluded_groups)
+        return counted_users(t.users, t.memberships, t.user_groups,
+                             self.excluded_groups).hint("rebalance")
 
     def requester_links(self) -> DataFrame:
         """tickets_id, users_id of requester links (repeats kept)."""
         return requesters(self.tables.participants, self.requester_role)
 
-    @cached_property
-    def hot_requesters(self) -> DataFrame | None:
-        """Requester user ids with more links than the hot-key limit, or None.
-
-        Found once per bundle by a map-side-combined count of the requester
-        links; a non-empty set is written to the checkpoint folder.  At most
-        links / hot_rows ids qualify.
-        """
-        hot = hot_keys(self.requester_links(), "users_id", self.hot_rows)
-        return None if hot.isEmpty() else materialize(hot)
-
     def join_counted_users(self, links: DataFrame) -> DataFrame:
-        """Attach users_id's counted group, keeping hot requesters out of the shuffle."""
-        return skew_aware_join(links, self.counted_users, "users_id", self.hot_requesters)
+        """Attach users_id's counted group; links of other users drop out."""
+        return attach_main_group(links, self.counted_users)
 
     def counted_links(self, tickets: DataFrame) -> DataFrame:
         """Join selected tickets to their counted requesters.
 
         The ticket join runs first, so only the selected tickets' links take
-        part in the user join; the links of hot requesters (the mail
-        gateway) meet their user row through a broadcast instead of landing
-        in one shuffle partition.  Columns of `tickets` plus users_id,
+        part in the user join, where adaptive execution splits those of the
+        mail gateway over several tasks.  Columns of `tickets` plus users_id,
         groups_id, group_name.
         """
         return self.join_counted_users(ticket_requesters(tickets, self.requester_links()))

@@ -220,7 +220,9 @@ def top_requesters_per_group(tables: HelpdeskTables | ReportInputs,
     """
     inp = _inputs(tables)
     t = inp.tickets(parse_date(start, "start"), parse_date(end, "end"))
-    rows = inp.counted_links(t.select("ticket_id"))
+    # Dealt out by all three keys, so a hot user's links stay split after the join.
+    rows = inp.counted_links(t.select("ticket_id")).repartition(
+        "groups_id", "users_id", "ticket_id")
     per_user = rows.groupBy("groups_id", "users_id").agg(
         F.countDistinct("ticket_id").alias("tickets"))
     order = Window.partitionBy("groups_id").orderBy(F.col("tickets").desc(),

@@ -1,36 +1,53 @@
-"""Hot requester keys take the broadcast path and change no result."""
+"""The mail gateway's links are split over several tasks and change no result."""
 
 from __future__ import annotations
 
-from deskpulse.operators.relational import hot_keys, skew_aware_join
-from deskpulse.plans import satisfaction
+from contextlib import contextmanager
+
+import pytest
+
 from deskpulse.plans import tickets_by_area as tba
-from deskpulse.plans.common import ReportInputs
 from deskpulse.sources.tables import read_parquet_tables
 from tests.conftest import normalise
 
-
-def test_gateway_account_is_found_hot(spark, data_dir):
-    inp = ReportInputs(read_parquet_tables(spark, f"{data_dir}/sf0.01"), hot_rows=200)
-    hot = {r.users_id for r in inp.hot_requesters.collect()}
-    assert 2 in hot
-    assert ReportInputs(read_parquet_tables(spark, f"{data_dir}/sf0.01")).hot_requesters is None
-
-
-def test_results_do_not_depend_on_the_hot_path(spark, data_dir):
-    for folder in ("sf0.01", "odd"):
-        tables = read_parquet_tables(spark, f"{data_dir}/{folder}")
-        plain, split = ReportInputs(tables), ReportInputs(tables, hot_rows=50)
-        assert split.hot_requesters is not None
-        for fn in (tba.tickets_by_area, tba.counted_requesters, tba.top_requesters_per_group,
-                   satisfaction.satisfaction_by_requester_group):
-            assert normalise(fn(split).collect()) == normalise(fn(plain).collect())
-
-
-def test_skew_aware_join_equals_join(spark):
-    left = spark.createDataFrame([(k % 3 if k % 4 else 7, k) for k in range(200)], "u long, t long")
-    right = spark.createDataFrame([(0, "a"), (1, "b"), (7, "c")], "u long, g string")
-    hot = hot_keys(left, "u", 40)
-    assert sorted(r.u for r in hot.collect()) == [0, 1, 2, 7]
-    got = skew_aware_join(left, right, "u", hot)
-    assert normalise(got.collect()) == normalise(left.join(right, "u").collect())
+# Thresholds low enough for the small test tables to count as skewed.
+SMALL = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256b",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256b",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+}
+
+
+@contextmanager
+def settings(spark, values):
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+REPORTS = {
+    "tickets_by_area": tba.tickets_by_area,
+    "counted_requesters": tba.counted_requesters,
+    "top_requesters_per_group": tba.top_requesters_per_group,
+    "bound_statement": lambda t: tba.tickets_by_area_bound_sql(t.tickets.sparkSession, t),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_hot_requester_is_split_with_equal_results(spark, data_dir, name):
+    tables = read_parquet_tables(spark, f"{data_dir}/sf0.01")
+    plain = normalise(REPORTS[name](tables).collect())
+    with settings(spark, SMALL):
+        report = REPORTS[name](tables)
+        assert normalise(report.collect()) == plain
+        plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "skew=true" in plan
+    assert plan.count("FileScan parquet [tickets_id") == 1  # participants are read once
