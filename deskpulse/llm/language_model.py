@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.repeats import with_rows
 from deskpulse.llm.tables import read_table, stored
+from deskpulse.llm.text import scramble
 from deskpulse.llm.windows import text_bytes, word_symbols
 
 BACKOFF = 0.4
+# Word pairs that a task hands over at a time, beyond those of one document.
+PAIRS_AT_ONCE = 200_000
+
+
+def _pairs(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    columns = zip(*held, strict=True)
+    return pd.DataFrame(dict(zip(("row", "before", "word", "n"), map(np.concatenate, columns),
+                                 strict=True)))
 
 
 def exploded_bigrams(rows: DataFrame) -> DataFrame:
@@ -23,13 +32,20 @@ def exploded_bigrams(rows: DataFrame) -> DataFrame:
     """
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            held, size = [], 0
             for row, text in zip(batch["row"], batch["text"], strict=True):
-                words = word_symbols(text_bytes(text), lower=True).view(np.int64)
-                if len(words):
-                    pairs = np.column_stack([np.concatenate([[0], words[:-1]]), words])
-                    pairs, n = np.unique(pairs, axis=0, return_counts=True)
-                    yield pd.DataFrame({"row": row, "before": pairs[:, 0], "word": pairs[:, 1],
-                                        "n": n})
+                words = word_symbols(text_bytes(text), lower=True)
+                before = np.concatenate([words[:1] * np.uint64(0), words[:-1]])
+                _, first, n = np.unique(scramble(before) + words, return_index=True,
+                                        return_counts=True)
+                held.append((np.full(len(n), row), before[first].view(np.int64),
+                             words[first].view(np.int64), n))
+                size += len(n)
+                if size >= PAIRS_AT_ONCE:
+                    yield _pairs(held)
+                    held, size = [], 0
+            if size:
+                yield _pairs(held)
 
     return rows.select("row", "text").mapInPandas(explode,
                                                   "row long, before long, word long, n long")
