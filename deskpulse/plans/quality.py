@@ -19,6 +19,7 @@ from deskpulse.functions.params import parse_date
 from deskpulse.functions.scalar import status_label
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
+from deskpulse.session import materialize
 from deskpulse.sources.tables import TABLE_NAMES, HelpdeskTables
 
 
@@ -53,11 +54,14 @@ def duplicate_group_names(tables: HelpdeskTables | ReportInputs) -> DataFrame:
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name, rows, distinct_rows, repeated_ids, null_ids.
 
-    Exact repeats are counted by grouping on every column (NULLs group
-    together); ids are the first column.
+    Exact repeats share their id (the first column) and a digest of all
+    columns, in which a NULL differs from every value; only these two are
+    shuffled, never the texts.
     """
     id_col = df.columns[0]
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]))
+    copies = (df.select(id_col, F.sha2(row, 256).alias("_row")).groupBy(id_col, "_row")
+              .agg(F.count(F.lit(1)).alias("_n")))
     per_id = copies.groupBy(id_col).agg(F.sum("_n").alias("_rows"),
                                         F.count(F.lit(1)).alias("_distinct"))
     is_null = F.col(id_col).isNull()
@@ -169,11 +173,12 @@ def validate_surveys(tables: HelpdeskTables | ReportInputs, clean_path: str,
                      quarantine_path: str) -> DataFrame:
     """Write clean surveys and quarantined ones (with their reason) to two tables.
 
-    Both writes replace their target.  The returned frame reads the two
+    The checked rows are materialized once for both writes, which replace
+    their targets.  The returned frame reads the two
     written tables back: survey_id, status, so clean plus quarantined rows
     are exactly the distinct input ids.
     """
-    checked = check_surveys(tables)
+    checked = materialize(check_surveys(tables))
     spark = checked.sparkSession
     checked.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(
         clean_path)
