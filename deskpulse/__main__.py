@@ -1,7 +1,7 @@
 """Run one job over a snapshot folder: python -m deskpulse <job> <folder> [--out PATH].
 
 Without --out the first rows are shown; with it the whole result is written
-as Parquet (replacing PATH).  `--param name=value` (repeatable) passes a
+as Parquet (PATH must be new).  `--param name=value` (repeatable) passes a
 report parameter, such as start, end, status, area or as_of, to the report
 behind the job.  `python -m deskpulse --list` names the jobs.
 """
@@ -100,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 

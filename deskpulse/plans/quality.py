@@ -173,17 +173,16 @@ def validate_surveys(tables: HelpdeskTables | ReportInputs, clean_path: str,
                      quarantine_path: str) -> DataFrame:
     """Write clean surveys and quarantined ones (with their reason) to two tables.
 
-    The checked rows are materialized once for both writes, which replace
-    their targets.  The returned frame reads the two
+    The checked rows are materialized once for both writes.  Both paths must be
+    new; existing data is never replaced.  The returned frame reads the two
     written tables back: survey_id, status, so clean plus quarantined rows
     are exactly the distinct input ids.
     """
     checked = materialize(check_surveys(tables))
     spark = checked.sparkSession
-    checked.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(
-        clean_path)
-    checked.where(F.col("status") != "ok").withColumnRenamed("status", "reason").write.mode(
-        "overwrite").parquet(quarantine_path)
+    checked.where(F.col("status") == "ok").drop("status").write.parquet(clean_path)
+    checked.where(F.col("status") != "ok").withColumnRenamed("status", "reason").write.parquet(
+        quarantine_path)
     clean = spark.read.parquet(clean_path).select(F.col("id").alias("survey_id"),
                                                   F.lit("ok").alias("status"))
     bad = spark.read.parquet(quarantine_path).select(F.col("id").alias("survey_id"),

@@ -235,9 +235,10 @@ def comment_previews(tables: HelpdeskTables | ReportInputs, width: int = PREVIEW
                      ) -> DataFrame:
     """The web table's short comment for every answered survey: survey_id, preview, comment_length."""
     inp = _inputs(tables)
-    s = inp.surveys(columns=["comment"]).dropDuplicates(["survey_id"])
-    return s.select("survey_id", comment_preview(F.col("comment"), width).alias("preview"),
-                    F.length("comment").cast("int").alias("comment_length"))
+    # Shortened first, so that whole comments are not shuffled to drop repeated rows.
+    return inp.surveys(columns=["comment"]).select(
+        "survey_id", comment_preview(F.col("comment"), width).alias("preview"),
+        F.length("comment").cast("int").alias("comment_length")).dropDuplicates(["survey_id"])
 
 
 def survey_comment_search(tables: HelpdeskTables | ReportInputs, term: str = "demora"

@@ -72,7 +72,7 @@ def group_area_counts(tables: HelpdeskTables | ReportInputs, start: dt.date | No
     if approximate:
         alias = "qtde_chamados_est"
         agg = rows.groupBy(*keys).agg(
-            F.approx_count_distinct("ticket_id", rsd=0.01).cast("double").alias(alias))
+            F.approx_count_distinct("ticket_id", rsd=0.02).cast("double").alias(alias))
     else:
         alias = "qtde_chamados"
         agg = count_distinct_tickets(rows, keys, "ticket_id", alias)
@@ -159,7 +159,7 @@ def tickets_by_area_monthly(tables: HelpdeskTables | ReportInputs,
 def approx_tickets_by_area(tables: HelpdeskTables | ReportInputs,
                            start: object = DEFAULT_START, end: object = DEFAULT_END,
                            status: object = CLOSED_STATUS) -> DataFrame:
-    """The report's rows with HyperLogLog++ estimates (1% relative error) of the counts.
+    """The report's rows with HyperLogLog++ estimates (2% relative error) of the counts.
 
     The set of rows is exact; only the counts are estimated, from sketches
     merged across partitions, so no distinct ticket set is ever gathered.

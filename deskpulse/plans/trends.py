@@ -144,9 +144,11 @@ def technician_workload_by_group(tables: HelpdeskTables | ReportInputs,
                 & (F.col("closedate").isNull() | (F.col("closedate") > at)))
     p = inp.tables.participants.where(
         (F.col("type") == technician_role) & F.col("users_id").isNotNull()
-        & F.col("tickets_id").isNotNull()).select("tickets_id", "users_id").distinct()
+        & F.col("tickets_id").isNotNull()).select("tickets_id", "users_id")
+    # Repeated links are dropped after the join, which leaves only open tickets'.
     links = t.select("ticket_id", F.datediff(F.lit(day), F.to_date("date")).alias("age")).join(
-        p, F.col("ticket_id") == F.col("tickets_id"), "inner")
+        p, F.col("ticket_id") == F.col("tickets_id"), "inner").dropDuplicates(
+        ["ticket_id", "users_id"])
     per_tech = links.groupBy("users_id").agg(F.count(F.lit(1)).alias("open_tickets"),
                                              F.max("age").alias("oldest_days"))
     groups = inp.tables.user_groups.select(F.col("id").alias("groups_id"),

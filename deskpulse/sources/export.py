@@ -64,15 +64,15 @@ def header_row(spark, headers: Sequence[str]) -> DataFrame:
 def write_csv_rows(rows: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a frame of string columns c0..cn with columns `_section`, `_k*` as sort keys.
 
-    Rows are ordered globally by section and the keys; the output replaces
-    `path`.
+    Rows are ordered globally by section and the keys.  `path` must be new;
+    existing data is never replaced.
     """
     keys = [c for c in rows.columns if c.startswith("_")]
     data = [c for c in rows.columns if not c.startswith("_")]
     ordered = rows.orderBy(*keys).select(*data)
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    ordered.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -175,7 +175,7 @@ def export_satisfaction_by_area(selected: DataFrame, areas: DataFrame, path: str
            .select(F.col("_area").alias("area"),
                    *[F.col(c).alias(header[c]) for c in cols]))
     opts = {**CSV_OPTIONS, "header": "true"}
-    out.write.mode("overwrite").partitionBy("area").options(**opts).csv(path)
+    out.write.partitionBy("area").options(**opts).csv(path)
     return summary.select(
         "area", F.col("total").alias("rows_written"),
         F.concat_ws(";", *[c for c in footer_cells(F.col("total"), F.col("label"),

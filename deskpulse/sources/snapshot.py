@@ -1,8 +1,8 @@
 """Writing consistent Parquet snapshots of the helpdesk tables.
 
 A snapshot is what the reports read: the seven tables conformed to their
-declared schemas, one Parquet folder each.  A rerun replaces the previous
-snapshot's folders instead of appending to them.
+declared schemas, one Parquet folder each.  Every load writes a new folder, so a
+stopped or repeated load never touches a snapshot that reports are reading.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ def load_helpdesk_snapshot(tables: HelpdeskTables, target: str,
     """Copy each table, conformed to its declared schema, to `target/<name>.parquet`, where the reports read it.
 
     A source with a missing or mistyped column fails before anything is
-    written.  Rows read are counted on the source (for Parquet the count
-    reads only file footers); rows written are counted from the written
-    files.  Returns table_name, rows_read, rows_written.
+    written.  A target that already holds the tables is refused: a rerun takes a
+    new one, and never appends to data or replaces it.  Rows read are counted on
+    the source (for Parquet the count reads only file footers); rows written are
+    counted from the written files.  Returns table_name, rows_read, rows_written.
     """
     names = list(names)
     frames = {name: tables.table(name) for name in names}
@@ -32,7 +33,7 @@ def load_helpdesk_snapshot(tables: HelpdeskTables, target: str,
     for name, df in frames.items():
         path = table_path(target, name)
         rows_read = df.count()
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         rows_written = spark.read.parquet(path).count()
         counts.append((name, rows_read, rows_written))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")

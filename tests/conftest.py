@@ -40,7 +40,7 @@ def data_dir() -> str:
 
 @pytest.fixture()
 def scratch() -> str:
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/out"
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:

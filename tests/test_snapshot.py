@@ -1,10 +1,11 @@
-"""Snapshot loading checks schemas and replaces earlier output."""
+"""Snapshot loading checks schemas and leaves earlier output alone."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from deskpulse.operators.relational import opened_between
@@ -13,15 +14,18 @@ from deskpulse.sources import snapshot
 from deskpulse.sources.tables import SchemaMismatchError, read_parquet_tables
 
 
-def test_snapshot_copies_every_row_and_rerun_replaces(spark, data_dir, scratch):
+def test_snapshot_copies_every_row_and_rerun_leaves_the_first_alone(spark, data_dir, scratch):
     tables = read_parquet_tables(spark, f"{data_dir}/odd")
     first = {r.table_name: tuple(r)[1:] for r in
              snapshot.load_helpdesk_snapshot(tables, scratch).collect()}
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        snapshot.load_helpdesk_snapshot(tables, scratch)
     again = {r.table_name: tuple(r)[1:] for r in
-             snapshot.load_helpdesk_snapshot(tables, scratch).collect()}
+             snapshot.load_helpdesk_snapshot(tables, f"{scratch}-again").collect()}
     assert first == again
     for name, (read, written) in first.items():
         assert read == written == spark.read.parquet(f"{data_dir}/odd/{name}.parquet").count()
+        assert spark.read.parquet(f"{scratch}/{name}.parquet").count() == read
 
 
 def test_missing_or_mistyped_column_fails(spark, data_dir, scratch):
