@@ -194,7 +194,9 @@ def test_licences_in_other_spelling(spark):
     assert sorted(map(tuple, got)) == [(1, "Apache-2.0", False, 1), (2, "MIT", True, 1)]
 
 
-def test_scores_equal_counts(docs, texts):
+@pytest.mark.parametrize("block_bytes", [2_000, language_model.BLOCK_BYTES])
+def test_scores_equal_counts(docs, texts, block_bytes, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
     once = [(i, [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(t)])
             for i, t in dict.fromkeys(texts)]
     count = collections.Counter(w for _, t in once for w in t)
