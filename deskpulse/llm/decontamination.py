@@ -16,26 +16,31 @@ from deskpulse.llm.text import bare_words, ngram_hashes, split_words
 # Words of a seed, and the edits (as a share of an item's words) to tolerate.
 SEED_WORDS = 3
 EDITS = 0.25
+# Items under this many words have seeds of two words: a quarter of their words
+# edited can leave no three in a row.  They also need more of their words.
+SHORT_ITEM = 10
+SHORT_SEED = 2
+LEAST_WORDS = 3
 # A seed that more than this share of the items contain is no evidence.
 COMMON_SEED = 0.05
 # Items whose seeds go to every executor at a time; more take more passes.
 ITEMS_AT_ONCE = 50_000
 
-MATCH, MISMATCH, GAP = 1, -1, -2
-
 LEAKS = "doc_id long, item_id long, similarity double, first_word long, last_word long"
 
 
 class Seeds:
-    """The rare n-grams of a set of benchmark items, sorted for searching."""
+    """The rare n-grams of the short or the long ones of some benchmark items, for searching."""
 
-    def __init__(self, items: Iterable[tuple[int, str | None]]) -> None:
+    def __init__(self, items: Iterable[tuple[int, str | None]], short: bool) -> None:
+        self.size = SHORT_SEED if short else SEED_WORDS
         self.items: list[tuple[int, np.ndarray]] = []
         grams = []
         for item_id, text in items:
             words = _words(text)
-            if item_id is not None and len(words) >= SEED_WORDS:
-                grams.append(np.unique(ngram_hashes(words, SEED_WORDS)))
+            if (item_id is not None and len(words) >= LEAST_WORDS
+                    and (len(words) < SHORT_ITEM) == short):
+                grams.append(np.unique(ngram_hashes(words, self.size)))
                 self.items.append((item_id, words))
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         gram = np.concatenate([*grams, np.empty(0, np.uint64)])
@@ -45,14 +50,16 @@ class Seeds:
         rare = count[place] <= max(2, COMMON_SEED * len(grams))
         self.gram, self.owner = gram[rare], owner[rare]
         left = np.bincount(self.owner, minlength=len(grams))
-        # An edit breaks at most SEED_WORDS seeds, so a copy within the
-        # tolerated edits still has all but that many.
-        self.least = np.array([max(1, n - SEED_WORDS * math.floor(EDITS * len(words)))
+        # An edit breaks at most as many seeds as a seed has words, so a copy
+        # within the tolerated edits still has all but that many.
+        self.least = np.array([max(1, n - self.size * math.floor(EDITS * len(words)))
                                for n, (_, words) in zip(left, self.items, strict=True)], np.int64)
 
     def shared(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Items with enough seeds in a document, each with its seeds' places there."""
-        grams = ngram_hashes(words, SEED_WORDS)
+        grams = ngram_hashes(words, self.size)
+        if not len(self.gram) or not len(grams):
+            return
         first = np.searchsorted(self.gram, grams, "left")
         found = np.flatnonzero(self.gram[np.minimum(first, len(self.gram) - 1)] == grams)
         if not len(found):
@@ -73,20 +80,60 @@ def _words(text: str | None) -> np.ndarray:
     return hashes[hashes != 0]
 
 
-def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
-    """Smith-Waterman: the best local alignment's score and the place where it ends."""
-    steps = GAP * np.arange(len(words) + 1)
-    row = np.zeros(len(words) + 1, np.int64)
-    best, end = 0, 0
-    for word in item:
-        fresh = np.zeros_like(row)
-        fresh[1:] = np.maximum(row[:-1] + np.where(words == word, MATCH, MISMATCH), row[1:] + GAP)
-        np.maximum(fresh, 0, out=fresh)
-        row = np.maximum.accumulate(fresh - steps) + steps  # gaps in the item
-        top = int(row.argmax())
-        if row[top] > best:
-            best, end = int(row[top]), top
-    return best, end
+def words_needed(size: int) -> int:
+    """How many words of an item of `size` words a copy has, in order."""
+    return math.ceil((1 - EDITS) * size) if size < SHORT_ITEM else math.ceil(size / 2)
+
+
+def in_order(places: Iterable[int], size: int) -> int:
+    """The longest common subsequence of an item of `size` words and some other words.
+
+    `places` has, for each of these, the bits of its places in the item.
+    """
+    full = (1 << size) - 1
+    free = full
+    for place in places:
+        hit = free & place
+        free = ((free + hit) | (free - hit)) & full
+    return size - free.bit_count()
+
+
+def best_copy(item: np.ndarray, words: np.ndarray, reach: int) -> tuple[int, int, int]:
+    """The most words of an item that `reach` words in a row have in order.
+
+    Returns their number and the first and last word of the copy; (0, 0, 0) if
+    fewer than a copy needs.
+    """
+    size = len(item)
+    bits: dict[int, int] = {}
+    for k, word in enumerate(item.tolist()):
+        bits[word] = bits.get(word, 0) | 1 << k
+    at = np.flatnonzero(np.isin(words, item))
+    if not len(at):
+        return 0, 0, 0
+    places = [bits[word] for word in words[at].tolist()]
+    stops = np.searchsorted(at, at + reach)
+    # The fullest window first: its result lets most others be passed over.
+    start = int((stops - np.arange(len(at))).argmax())
+    best, where = in_order(places[start:stops[start]], size), start
+    if best < words_needed(size):
+        best, where = words_needed(size) - 1, -1
+    k = 0
+    while k < len(at) and best < size:
+        matched = in_order(places[k:stops[k]], size)
+        if matched > best:
+            best, where = matched, k
+        # A later window has at most one more match for every word that it adds.
+        k = max(k + 1, int(np.searchsorted(stops, stops[k] + best + 1 - matched)))
+    if where < 0:
+        return 0, 0, 0
+    last = where + best - 1
+    while in_order(places[where:last + 1], size) < best:
+        last += 1
+    first = last - best + 1
+    while in_order(places[first:last + 1], size) < best:
+        first -= 1
+    return best, int(at[first]), int(at[last])
 
 
 def _near(places: np.ndarray, reach: int, least: int) -> Iterator[tuple[int, int]]:
@@ -105,31 +152,34 @@ def _near(places: np.ndarray, reach: int, least: int) -> Iterator[tuple[int, int
         yield max(start, 0), stop
 
 
-def leaks_in(doc_id: int, text: str | None, seeds: Seeds) -> Iterator[tuple]:
-    """The items that a document copies, each with its best alignment."""
+def leaks_in(doc_id: int, text: str | None, seeds: Iterable[Seeds]) -> Iterator[tuple]:
+    """The items that a document copies, each with its best copy."""
     words = _words(text)
-    for owner, places in seeds.shared(words):
-        item_id, item = seeds.items[owner]
-        reach = len(item) + math.ceil(EDITS * len(item))
-        found = []
-        for start, stop in _near(places, reach, int(seeds.least[owner])):
-            score, end = align(item, words[start:stop])
-            found.append((score, start + end - 1))
-        score, end = max(found, default=(0, 0))
-        if score >= (1 - 2 * EDITS) * len(item):
-            yield doc_id, item_id, score / len(item), max(0, end - len(item) + 1), end
+    for some in seeds:
+        for owner, places in some.shared(words):
+            item_id, item = some.items[owner]
+            reach = len(item) + math.ceil(EDITS * len(item))
+            matched, first, last = 0, 0, 0
+            for start, stop in _near(places, reach, int(some.least[owner])):
+                copy = best_copy(item, words[start:stop], reach)
+                if copy[0] > matched:
+                    matched, first, last = copy[0], start + copy[1], start + copy[2]
+            if matched:
+                yield doc_id, item_id, matched / len(item), first, last
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: one row per document and item.
 
-    Seeds are the items' three-word sequences that few items share.  A document
-    with enough seeds of an item close together is aligned with it word by
-    word; the score is 1 for an equal word, -1 for a replaced one and -2 for an
-    inserted or missing one, and `similarity` is the score over the item's
-    length.  Items edited in up to a quarter of their words are found, which
-    the number of seeds asked for never excludes.  `first_word` and `last_word` say
-    roughly where, counting words that are more than punctuation.
+    Seeds are the items' three-word sequences (two-word ones for items under ten
+    words) that few items share.  Where a document has enough seeds of an item
+    close together, the item's words are counted that stand there in order,
+    whatever stands between them, within a quarter more words than the item
+    has; `similarity` is their share of the item.  A copy has at least half of
+    the words, or three quarters for an item under ten words.  Items edited in
+    up to a quarter of their words are found, which the number of seeds asked
+    for never excludes.  `first_word` and `last_word` say where, counting words
+    that are more than punctuation.
 
     Null and empty texts and items of fewer than three words match nothing.
     Repeated rows are looked at one by one.  No row is moved between tasks.
@@ -139,13 +189,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        rows = [(r.item_id, r.text) for r in part.collect()]
         seeds = docs.sparkSession.sparkContext.broadcast(
-            Seeds((r.item_id, r.text) for r in part.collect()))
+            [Seeds(rows, short) for short in (False, True)])
 
         def search(batches: Iterator[pd.DataFrame], seeds=seeds) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [leak for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                        if len(seeds.value.gram) for leak in leaks_in(doc_id, text, seeds.value)]
+                        for leak in leaks_in(doc_id, text, seeds.value)]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in LEAKS.split(", ")])
 
         leaks = docs.select("doc_id", "text").mapInPandas(search, LEAKS)

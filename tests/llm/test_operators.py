@@ -186,6 +186,17 @@ def test_edited_benchmark_items_are_found(spark):
         (1, 7): True, (2, 7): False}
 
 
+@pytest.mark.parametrize(("size", "dropped", "found"), [
+    (40, range(2, 40, 5), True), (40, range(15, 25), True), (15, (3, 7, 11), True),
+    (8, (2, 5), True), (6, (2,), True), (6, (0, 1, 2), False), (9, (0, 1, 2), False)])
+def test_copies_with_dropped_words(size, dropped, found):
+    item = [f"w{k}" for k in range(size)]
+    copy = [w for k, w in enumerate(item) if k not in dropped]
+    seeds = [decontamination.Seeds([(7, " ".join(item))], short) for short in (False, True)]
+    got = list(decontamination.leaks_in(1, " ".join(prose(9, 80) + copy + prose(10, 80)), seeds))
+    assert got == ([(1, 7, len(copy) / size, 80, 79 + len(copy))] if found else [])
+
+
 def test_licences_in_other_spelling(spark):
     rows = [(1, "Texto.\n  licensed under the APACHE licence -- version 2.0\nfim"),
             (2, "Copyright (c) 2020 Someone\nReleased under the MIT License"), (3, None), (4, "mit")]
