@@ -21,7 +21,8 @@ EDITS = 0.25
 SHORT_ITEM = 10
 SHORT_SEED = 2
 LEAST_WORDS = 3
-# A seed that more than this share of the items contain is no evidence.
+# Seeds that more than this share of the different items contain are looked up
+# only for items that have too few others.
 COMMON_SEED = 0.05
 # Items whose seeds go to every executor at a time; more take more passes.
 ITEMS_AT_ONCE = 50_000
@@ -30,49 +31,62 @@ LEAKS = "doc_id long, item_id long, similarity double, first_word long, last_wor
 
 
 class Seeds:
-    """The rare n-grams of the short or the long ones of some benchmark items, for searching."""
+    """The n-grams of the short or the long ones of some benchmark items, for searching.
+
+    Items of the same words are one.  Which items a document shares enough seeds
+    with does not depend on the other items.
+    """
 
     def __init__(self, items: Iterable[tuple[int, str | None]], short: bool) -> None:
         self.size = SHORT_SEED if short else SEED_WORDS
-        self.items: list[tuple[int, np.ndarray]] = []
-        grams = []
+        ids: dict[bytes, set[int]] = {}
         for item_id, text in items:
             words = _words(text)
             if (item_id is not None and len(words) >= LEAST_WORDS
                     and (len(words) < SHORT_ITEM) == short):
-                grams.append(np.unique(ngram_hashes(words, self.size)))
-                self.items.append((item_id, words))
-        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        gram = np.concatenate([*grams, np.empty(0, np.uint64)])
-        order = np.argsort(gram, kind="stable")
-        gram, owner = gram[order], owner[order]
-        _, place, count = np.unique(gram, return_inverse=True, return_counts=True)
-        rare = count[place] <= max(2, COMMON_SEED * len(grams))
-        self.gram, self.owner = gram[rare], owner[rare]
-        left = np.bincount(self.owner, minlength=len(grams))
+                ids.setdefault(words.tobytes(), set()).add(item_id)
+        self.items = [(sorted(found), np.frombuffer(words, np.uint64))
+                      for words, found in ids.items()]
+        self.grams = [np.unique(ngram_hashes(words, self.size)) for _, words in self.items]
+        sizes = np.array([len(g) for g in self.grams], np.int64)
         # An edit breaks at most as many seeds as a seed has words, so a copy
         # within the tolerated edits still has all but that many.
-        self.least = np.array([max(1, n - self.size * math.floor(EDITS * len(words)))
-                               for n, (_, words) in zip(left, self.items, strict=True)], np.int64)
+        broken = np.array([self.size * math.floor(EDITS * len(words)) for _, words in self.items],
+                          np.int64)
+        self.least = np.maximum(1, sizes - broken)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        gram = np.concatenate([*self.grams, np.empty(0, np.uint64)])
+        _, place, count = np.unique(gram, return_inverse=True, return_counts=True)
+        # The rarest seeds of every item, one more than edits break, are looked up
+        # however common they are: `least` seeds always include one of them.
+        rarest = np.lexsort((gram, count[place], owner))
+        rank = np.empty(len(gram), np.int64)
+        rank[rarest] = np.arange(len(gram)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        kept = (count[place] <= max(2, COMMON_SEED * len(sizes))) | (rank <= broken[owner])
+        order = np.flatnonzero(kept)[np.argsort(gram[kept], kind="stable")]
+        self.gram, self.owner = gram[order], owner[order]
+        # Seeds to find among those looked up, if a document has all others.
+        self.looked_up = self.least - sizes + np.bincount(self.owner, minlength=len(sizes))
 
     def shared(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Items with enough seeds in a document, each with its seeds' places there."""
         grams = ngram_hashes(words, self.size)
         if not len(self.gram) or not len(grams):
             return
-        first = np.searchsorted(self.gram, grams, "left")
-        found = np.flatnonzero(self.gram[np.minimum(first, len(self.gram) - 1)] == grams)
-        if not len(found):
+        distinct = np.unique(grams)
+        first = np.searchsorted(self.gram, distinct, "left")
+        found = self.gram[np.minimum(first, len(self.gram) - 1)] == distinct
+        if not found.any():
             return
         first = first[found]
-        counts = np.searchsorted(self.gram, grams[found], "right") - first
-        places = np.repeat(found, counts)
+        counts = np.searchsorted(self.gram, distinct[found], "right") - first
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        owners = self.owner[np.repeat(first, counts) + within]
-        for owner in np.unique(owners):
-            at = places[owners == owner]
-            if len(at) >= self.least[owner]:
-                yield int(owner), at
+        owners, hits = np.unique(self.owner[np.repeat(first, counts) + within], return_counts=True)
+        for owner in owners[hits >= self.looked_up[owners]]:
+            own = self.grams[owner]
+            place = np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)
+            if (distinct[place] == own).sum() >= self.least[owner]:
+                yield int(owner), np.flatnonzero(np.isin(grams, own))
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -157,7 +171,7 @@ def leaks_in(doc_id: int, text: str | None, seeds: Iterable[Seeds]) -> Iterator[
     words = _words(text)
     for some in seeds:
         for owner, places in some.shared(words):
-            item_id, item = some.items[owner]
+            item_ids, item = some.items[owner]
             reach = len(item) + math.ceil(EDITS * len(item))
             matched, first, last = 0, 0, 0
             for start, stop in _near(places, reach, int(some.least[owner])):
@@ -165,14 +179,15 @@ def leaks_in(doc_id: int, text: str | None, seeds: Iterable[Seeds]) -> Iterator[
                 if copy[0] > matched:
                     matched, first, last = copy[0], start + copy[1], start + copy[2]
             if matched:
-                yield doc_id, item_id, matched / len(item), first, last
+                for item_id in item_ids:
+                    yield doc_id, item_id, matched / len(item), first, last
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: one row per document and item.
 
     Seeds are the items' three-word sequences (two-word ones for items under ten
-    words) that few items share.  Where a document has enough seeds of an item
+    words), those that few items share first.  Where a document has enough seeds of an item
     close together, the item's words are counted that stand there in order,
     whatever stands between them, within a quarter more words than the item
     has; `similarity` is their share of the item.  A copy has at least half of

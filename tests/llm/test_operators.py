@@ -197,6 +197,19 @@ def test_copies_with_dropped_words(size, dropped, found):
     assert got == ([(1, 7, len(copy) / size, 80, 79 + len(copy))] if found else [])
 
 
+def test_items_that_fill_a_benchmark():
+    item = [f"w{k}" for k in range(30)]
+    near = [" ".join([*item[:k], "outra", *item[k + 1:]]) for k in range(0, 30, 3)]
+    others = [" ".join(prose(k, 30)) for k in range(20, 40)]
+    copy = " ".join(prose(9, 80) + item + prose(10, 80))
+    for texts in ([" ".join(item)] * 3, [" ".join(item), *near], [" ".join(item), *near, *others]):
+        seeds = decontamination.Seeds(enumerate(texts), False)
+        got = {leak[1]: leak[2] for leak in decontamination.leaks_in(1, copy, [seeds])}
+        same = texts.count(texts[0])
+        assert got == {k: 1 if k < same else 29 / 30
+                       for k in range(same if same > 1 else 1 + len(near))}
+
+
 def test_licences_in_other_spelling(spark):
     rows = [(1, "Texto.\n  licensed under the APACHE licence -- version 2.0\nfim"),
             (2, "Copyright (c) 2020 Someone\nReleased under the MIT License"), (3, None), (4, "mit")]
