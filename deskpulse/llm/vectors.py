@@ -76,9 +76,10 @@ def products_above(vectors: np.ndarray, lengths: np.ndarray, query: np.ndarray,
     """
     size = float(np.linalg.norm(query))
     if bar > 0:
+        bar *= 1 - 1e-9  # lengths are rounded
         if size * lengths[0] < bar:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        places = np.flatnonzero(lengths * size >= bar * (1 - 1e-9))
+        places = np.flatnonzero(lengths * size >= bar)
         cosine = min(1.0, bar / (size * lengths[0]))
         if cosine >= COORDINATE_COSINE:
             axis = int(np.abs(query).argmax())

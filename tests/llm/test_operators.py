@@ -255,6 +255,14 @@ def test_largest_products_are_exact(spark):
     assert not got
 
 
+def test_equal_vectors_are_each_others_best(spark):
+    table = spark.createDataFrame([(k, [1.0] * 3) for k in range(12)],
+                                  "vec_id long, embedding array<double>")
+    got = vectors.top_products(table, 10).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [
+        (q, k, 3 * 256 ** 2) for q, others in ((0, range(1, 6)), (10, range(5))) for k in others]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Insults made up for the test.
     pick, rows, labels = random.Random(4), [], []
