@@ -25,9 +25,16 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = stored(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(shipped_if_small(ids), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of its own for every row, repeated rows and null ids included.
+
+    They are stored, so that the numbers stay the same each time they are read.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,14 +44,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, SHINGLE_WORDS, PERCENT)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """One document of each near-duplicate group: the one with the smallest id, null last."""
+    numbered = _numbered(docs)
+    groups = near_duplicate_groups(_by_row(numbered), SHINGLE_WORDS, PERCENT).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (numbered.select("_row", "doc_id").join(groups, "_row")
+            .groupBy("_group").agg(F.min(first).alias("first")).select("first._row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return _without(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
+    numbered = _numbered(docs)
+    leaks = find_leaks(_by_row(numbered), read_table(spark, folder, "benchmark"))
+    rejected = stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "rejected")
+    return numbered.join(shipped_if_small(rejected), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from deskpulse.llm import (
     decontamination,
     language_model,
@@ -263,6 +264,21 @@ def test_equal_vectors_are_each_others_best(spark):
         (q, k, 3 * 256 ** 2) for q, others in ((0, range(1, 6)), (10, range(5))) for k in others]
 
 
+def test_stages_reject_single_rows(spark, scratch):
+    item, text, other = (" ".join(prose(k, 40)) for k in (50, 51, 52))
+    table = spark.createDataFrame(
+        [(None, text), (4, text), (4, text), (3, text), (None, other), (None, other), (None, item),
+         (None, None), (5, item), (5, "curto")], "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    single = corpus_pipeline.drop_near_duplicates(spark, table, scratch)
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(
+        [(3, text), (None, other), (5, item), (None, None), (5, "curto")], key=str)
+    clean = corpus_pipeline.drop_leaks(spark, table, scratch)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(
+        [tuple(r) for r in table.collect() if r.text != item], key=str)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Insults made up for the test.
     pick, rows, labels = random.Random(4), [], []
