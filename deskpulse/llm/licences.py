@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.tables import read_table, shipped_if_small, stored
 
-# Standard notices by SPDX identifier. Whole licence texts can be added by
-# passing a table of them to `find_licences`.
+# Whole licence texts, in files named by SPDX identifier.
+TEXTS = Path(__file__).parent / "licence_texts"
+# Titles that may stand above a text and are not part of it.
+TITLES = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+          "ISC": ("ISC License", "The ISC License"),
+          "BSD-2-Clause": ("BSD 2-Clause License",), "BSD-3-Clause": ("BSD 3-Clause License",)}
+# Standard file headers of several lines.
+_GPL = ("free software{} you can redistribute it and/or modify\nit under the terms of the GNU General "
+        "Public License as published by\nthe Free Software Foundation{} either version {} of the "
+        "License, or\n(at your option) any later version.")
+HEADERS = {
+    "Apache-2.0": ('Licensed under the Apache License, Version 2.0 (the "License");\n'
+                   "you may not use this file except in compliance with the License.",),
+    "GPL-2.0": (_GPL.format(";", ";", 2),),
+    "GPL-3.0": (_GPL.format(":", ",", 3),),
+}
+# Standard notices of one line by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "SPDX-License-Identifier: Apache-2.0"),
@@ -24,40 +41,59 @@ NOTICES = {
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"),
              ("authoris", "authoriz"), ("favour", "favor"), ("honour", "honor"))
 
+# What follows "copyright" at the start of a line inside a licence's own sentences.
+RUNNING_TEXT = (r"\s+(?:notices?|licen[cs]es?|holders?|owners?|laws?|interest|disclaimer|statement|"
+                r"permission|treaty|and|or|on|in|to)\b")
+
 
 def canonical(text: Column) -> Column:
     """The text without case, punctuation, copyright lines and spelling variants.
 
     Line breaks stay, other white space becomes single spaces.
     """
-    text = F.regexp_replace(F.lower(text), r"(?m)^[\s\p{Punct}]*(copyright|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[\s\p{Punct}]*(copyright(?!" + RUNNING_TEXT
+                            + r")|\(c\)(?! you must)|©)[^\n]*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for variant, usual in SPELLINGS:
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return text
 
 
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def _digest(text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256)
+    return F.sha2(_words(text), 256)
 
 
-def known_notices(spark: SparkSession) -> DataFrame:
-    """The standard notices as a table: licence, text."""
-    return spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts],
-                                 "licence string, text string")
+def known_licences(spark: SparkSession) -> DataFrame:
+    """Whole texts, file headers and one-line notices as a table: licence, text."""
+    rows = [(k, t) for table in (NOTICES, HEADERS) for k, texts in table.items() for t in texts]
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        rows += [(path.stem, t) for t in
+                 (text, *(f"{title}\n\n{text}" for title in TITLES.get(path.stem, ())))]
+    return spark.createDataFrame(rows, "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Documents that are, or contain as a line, a known licence text.
+    """Documents that are, or contain, a known licence text.
 
     `known` has the columns licence and text.  Returns doc_id, licence, `whole`
     (the entire document is the licence text) and `n_lines` (lines that are).  A
-    licence of several lines matches as a whole document only.  Null and empty
-    texts match nothing; repeated rows of a document count once each.
+    text of one line matches whole lines; one of several lines matches wherever
+    its words stand in a row, however they are wrapped, and counts as one line.
+    Null and empty texts match nothing; repeated rows of a document count once
+    each.
     """
-    digests = stored(known.where(F.length(F.trim(canonical(F.col("text")))) > 0)
-                     .select("licence", _digest(canonical(F.col("text"))).alias("digest"))
-                     .distinct(), "licence-digests")
+    forms = stored(known.select("licence", canonical(F.col("text")).alias("form"))
+                   .where(F.length(_words(F.col("form"))) > 0)
+                   .select("licence", _digest(F.col("form")).alias("digest"),
+                           F.concat(F.lit(" "), _words(F.col("form")), F.lit(" ")).alias("run"),
+                           F.trim("form").contains("\n").alias("several")).distinct(),
+                   "licence-forms")
+    digests = forms.select("licence", "digest").distinct()
     form = docs.select("doc_id", canonical(F.col("text")).alias("form"))
     lines = F.filter(F.split("form", r"\n+"), lambda line: F.length(F.trim(line)) > 0)
 
@@ -67,12 +103,19 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     parts = form.select("doc_id", F.explode(F.concat(
         F.array(part(True, F.col("form"))),
         F.transform(lines, lambda line: part(False, line)))).alias("part"))
-    return (parts.select("doc_id", "part.*").join(shipped_if_small(digests), "digest")
-            .groupBy("doc_id", "licence")
-            .agg(F.max("whole").alias("whole"),
-                 F.count(F.when(~F.col("whole"), 1)).alias("n_lines")))
+    single = (parts.select("doc_id", "part.*").join(shipped_if_small(digests), "digest")
+              .select("doc_id", "licence", "whole", (~F.col("whole")).cast("long").alias("n")))
+    runs = F.broadcast(forms.where("several").groupBy("licence")
+                       .agg(F.collect_set("run").alias("runs")))
+    several = (form.select("doc_id", F.concat(F.lit(" "), _words(F.col("form")), F.lit(" "))
+                           .alias("words"))
+               .join(runs, F.exists("runs", lambda run: F.col("words").contains(run)))
+               .select("doc_id", "licence", F.lit(False).alias("whole"),
+                       F.lit(1).cast("long").alias("n")))
+    return (single.unionByName(several).groupBy("doc_id", "licence")
+            .agg(F.max("whole").alias("whole"), F.sum("n").alias("n_lines")))
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences stated in all documents."""
-    return find_licences(read_table(spark, folder, "documents"), known_notices(spark))
+    return find_licences(read_table(spark, folder, "documents"), known_licences(spark))

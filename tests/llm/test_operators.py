@@ -215,10 +215,25 @@ def test_licences_in_other_spelling(spark):
     rows = [(1, "Texto.\n  licensed under the APACHE licence -- version 2.0\nfim"),
             (2, "Copyright (c) 2020 Someone\nReleased under the MIT License"), (3, None), (4, "mit")]
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"),
-                                 licences.known_notices(spark)).collect()
+                                 licences.known_licences(spark)).collect()
     assert sorted(map(tuple, got)) == [(1, "Apache-2.0", False, 1), (2, "MIT", True, 1)]
 
 
+def test_whole_licences_and_headers(spark):
+    names = sorted(path.stem for path in licences.TEXTS.glob("*.txt"))
+    rows = [(k, (licences.TEXTS / f"{name}.txt").read_text()) for k, name in enumerate(names)]
+    mit = rows[names.index("MIT")][1]
+    rows += [(20, f"MIT License\n\nCopyright (c) 2020 Someone\n\n{mit}"),
+             (21, "code\n" + " ".join(mit.split()) + "\nmore code"),
+             (22, "# " + licences.HEADERS["Apache-2.0"][0].replace("\n", "\n# ") + "\ncode"),
+             (23, "/* It is " + licences.HEADERS["GPL-3.0"][0] + " */")]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"),
+                                 licences.known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.licence, r.whole) for r in got) == [
+        *((k, name, True) for k, name in enumerate(names)), (20, "MIT", True),
+        (21, "MIT", False), (22, "Apache-2.0", False), (23, "GPL-3.0", False)]
+
+
 @pytest.mark.parametrize("block_bytes", [2_000, language_model.BLOCK_BYTES])
 def test_scores_equal_counts(docs, texts, block_bytes, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
@@ -305,7 +320,7 @@ def test_empty_tables(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
     assert personal_data.mask_personal_data(nothing).count() == 0
     assert language_model.score_fluency(nothing).count() == 0
-    assert licences.find_licences(nothing, licences.known_notices(spark)).count() == 0
+    assert licences.find_licences(nothing, licences.known_licences(spark)).count() == 0
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_leaks(nothing, items).count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
