@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document already has, by parsing against references."""
+"""Removing passages that an earlier document already has, by matching hashed segments."""
 
 from __future__ import annotations
 
@@ -23,12 +23,11 @@ KEPT = "doc_id long, n_words long, n_removed long, kept string"
 def keep_first_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The words of every document without passages of documents with smaller ids.
 
-    This is a relative Lempel-Ziv parse.  All documents together are the
-    reference, indexed by anchors.  A document is cut into phrases; a phrase
-    that a smaller document has as a whole is a factor, and neighbouring
-    factors run together.  Where factors begin and end, phrases agree in part
-    only, and their windows are checked one by one.  A word goes if it lies in
-    any run of `window` words that also starts in a document with a smaller id.
+    Documents are cut into segments at hash anchors.  A segment that a smaller
+    document has as a whole is found by its hash.  Where copies begin and end,
+    segments agree in part only, and their windows are checked one by one.  A
+    word goes if it lies in any run of `window` words that also starts in a
+    document with a smaller id.
 
     Returns doc_id, n_words, n_removed and `kept` (the other words, joined by
     single spaces), one row per row of `docs`.  Null and empty texts have no
