@@ -12,13 +12,22 @@ import argparse
 import inspect
 
 from deskpulse import jobs
-from deskpulse.plans import categories, pages, quality, satisfaction, trends
+from deskpulse.plans import (
+    categories,
+    pages,
+    quality,
+    satisfaction,
+    similar_tickets,
+    status_history,
+    trends,
+)
 from deskpulse.plans import tickets_by_area as tba
 from deskpulse.session import build_session
 from deskpulse.sources.tables import read_parquet_tables
 
 # Modules holding the reports behind the jobs, searched by job name.
-REPORT_MODULES = (tba, satisfaction, pages, categories, quality, trends)
+REPORT_MODULES = (tba, satisfaction, pages, categories, quality, trends, status_history,
+                  similar_tickets)
 
 # Report functions whose names differ from their job's.
 REPORT_ALIASES = {"comment_preview": satisfaction.comment_previews}

@@ -30,6 +30,9 @@ OPEN_STATUSES = (1, 2, 3, 4)
 
 CLOSED_STATUS = 6
 
+# Statuses of tickets nobody works on any more: solved, closed.
+SOLVED_STATUSES = (5, 6)
+
 # Rows per page of both web tables and characters of the comment preview.
 PAGE_SIZE = 100
 PREVIEW_WIDTH = 50

@@ -29,6 +29,22 @@ def parse_date(value: object, name: str = "date") -> dt.date:
     raise ValueError(f"{name} {value!r} is not a date")
 
 
+def parse_instant(value: object, name: str = "as_of") -> dt.datetime:
+    """A `datetime.datetime` without a zone; a date means its first instant."""
+    if isinstance(value, str):
+        try:
+            value = dt.datetime.fromisoformat(value.strip())
+        except ValueError as exc:
+            raise ValueError(f"{name} {value!r} is not a time (YYYY-MM-DD HH:MM:SS)") from exc
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            raise ValueError(f"{name} {value} has a time zone; the tables' times have none")
+        return value
+    if isinstance(value, dt.date):
+        return dt.datetime.combine(value, dt.time())
+    raise ValueError(f"{name} {value!r} is not a time")
+
+
 def parse_status(value: object) -> int:
     """One status code; text such as '6' is read as the integer 6."""
     if isinstance(value, bool):

@@ -23,6 +23,16 @@ def day_start(day: dt.date) -> Column:
     return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
+def instant(at: dt.datetime) -> Column:
+    """Literal timestamp (no zone)."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hours(micros: Column) -> Column:
+    """Hours, with fractions, of a number of microseconds."""
+    return micros / F.lit(3.6e9)
+
+
 def opened_in_range(date_col: Column, start: dt.date, end: dt.date,
                     whole_end_day: bool = False) -> Column:
     """start 00:00:00 <= date <= end 00:00:00, or < end + 1 day with `whole_end_day`.

@@ -12,7 +12,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.plans import categories, exports, pages, quality, satisfaction
+from deskpulse.plans import (
+    categories,
+    exports,
+    pages,
+    quality,
+    report_facts,
+    satisfaction,
+    status_history,
+)
 from deskpulse.plans import tickets_by_area as tba
 from deskpulse.session import checkpoint_root
 from deskpulse.sources import snapshot
@@ -261,8 +269,7 @@ def export_tickets_by_area(spark: SparkSession, root: str) -> DataFrame:
 
 def export_satisfaction(spark: SparkSession, root: str) -> DataFrame:
     """Write one area's satisfaction CSV and return its lines as read back."""
-    path = exports.export_satisfaction(_t(spark, root), run_folder(spark, "satisfaction_csv"),
-                                       single_file=True)
+    path = exports.export_satisfaction(_t(spark, root), run_folder(spark, "satisfaction_csv"))
     return spark.read.option("lineSep", "\n").text(path)
 
 
@@ -324,3 +331,48 @@ def technician_workload_by_group(spark: SparkSession, root: str) -> DataFrame:
     from deskpulse.plans import trends
 
     return trends.technician_workload_by_group(_t(spark, root))
+
+
+# The log of status changes.
+def build_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.build_status_history(_t(spark, root),
+                                               run_folder(spark, "status_history"))
+
+
+def daily_backlog_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.daily_backlog_by_area(_t(spark, root))
+
+
+def time_in_status_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.time_in_status_by_area(_t(spark, root))
+
+
+def reopened_tickets_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.reopened_tickets_by_area(_t(spark, root))
+
+
+def ticket_status_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.ticket_status_journeys(_t(spark, root))
+
+
+def technician_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.technician_outcomes(_t(spark, root))
+
+
+# Stored facts, exact exports and page positions.
+def build_report_facts(spark: SparkSession, root: str) -> DataFrame:
+    return report_facts.build_report_facts(_t(spark, root), run_folder(spark, "report_facts"))
+
+
+def satisfaction_export_bytes(spark: SparkSession, root: str) -> DataFrame:
+    return exports.satisfaction_export_bytes(_t(spark, root), run_folder(spark, "satisfaction_csv"))
+
+
+def report_page_info(spark: SparkSession, root: str) -> DataFrame:
+    return pages.report_page_info(_t(spark, root))
+
+
+def similar_solved_tickets(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import similar_tickets
+
+    return similar_tickets.similar_solved_tickets(_t(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,14 @@ from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
 from deskpulse.plans.satisfaction import level2_areas, satisfaction_rows, summarize
 from deskpulse.plans.tickets_by_area import tickets_by_area
+from deskpulse.session import materialize
 from deskpulse.sources import export
 from deskpulse.sources.tables import HelpdeskTables
 
+# The range of a full export: the whole ticket history.
+WHOLE_START = dt.date(2023, 1, 1)
+WHOLE_END = dt.date(2026, 12, 31)
+
 
 def _inputs(tables: HelpdeskTables | ReportInputs) -> ReportInputs:
     return tables if isinstance(tables, ReportInputs) else ReportInputs(tables)
@@ -47,6 +53,22 @@ def export_satisfaction(tables: HelpdeskTables | ReportInputs, folder: str,
     return export.export_satisfaction_csv(detail, summary, path, single_file)
 
 
+def satisfaction_export_bytes(tables: HelpdeskTables | ReportInputs, folder: str,
+                              start: object = WHOLE_START, end: object = WHOLE_END,
+                              area: str = DEFAULT_AREA) -> DataFrame:
+    """Write an area's satisfaction CSV and return its exact records.
+
+    The file lies in `folder` as part files, each of them a range of the records.
+    Columns record_number (from 1, in file order) and record, line end included.
+    """
+    start_d, end_d = parse_date(start, "start"), parse_date(end, "end")
+    detail = materialize(satisfaction_rows(_inputs(tables), start_d, end_d, area))
+    records = export.satisfaction_records(detail, summarize(detail, area, start_d, end_d))
+    export.write_records(records, f"{folder.rstrip('/')}/"
+                         f"{export.satisfaction_csv_name(start_d, end_d)}")
+    return records
+
+
 def export_satisfaction_all_areas(tables: HelpdeskTables | ReportInputs, folder: str,
                                   start: object = DEFAULT_START, end: object = DEFAULT_END,
                                   labels: Mapping[str, str] | None = None) -> DataFrame:
@@ -84,3 +106,28 @@ EXPORT_TICKETS_BY_AREA_SQL = q.with_ctes(
 ) + f"""SELECT 'Grupo requisitante;Área do chamado;Quantidade de chamados' AS value
 UNION ALL
 SELECT {_csv_field('g')} || ';' || {_csv_field('a')} || ';' || CAST(n AS VARCHAR) FROM counts"""
+
+
+def _footer_number(x: str) -> str:
+    return f"CASE WHEN {x} = floor({x}) THEN format('{{:.1f}}', {x}) ELSE CAST({x} AS VARCHAR) END"
+
+
+# The satisfaction export's records over the whole history.
+SATISFACTION_EXPORT_RECORDS_SQL = q.with_ctes(
+    *q.SURVEY_CTES, q.selected_surveys(q.in_range("t.date", "2023-01-01", "2026-12-31")),
+    """detail AS (
+  SELECT CAST(ticket_id AS VARCHAR) AS id, area, CAST(satisfaction AS VARCHAR) AS score, comment,
+         row_number() OVER (ORDER BY ticket_id, satisfaction, coalesce(comment, '')) AS place
+  FROM selected WHERE area = 'ORVANTE > TECNOLOGIA'
+), stats AS (
+  SELECT count(*) AS n, coalesce(round(avg(satisfaction), 2), 0.0) AS media
+  FROM selected WHERE area = 'ORVANTE > TECNOLOGIA'
+)""") + f"""
+SELECT 1 AS record_number,
+       chr(65279) || 'Chamado;Área Responsável;Avaliação da pesquisa;Comentário' || chr(10) AS record
+UNION ALL
+SELECT place + 1, id || ';' || {_csv_field('area')} || ';' || score || ';' ||
+       {_csv_field('comment')} || chr(10) FROM detail
+UNION ALL
+SELECT n + 2, 'Total chamados: ' || n || ';ORVANTE > TECNOLOGIA;Média: ' ||
+       {_footer_number('media')} || ';' || chr(10) FROM stats"""

@@ -3,17 +3,15 @@
 A page is `size` consecutive rows of the fully ordered report.  The page
 number is resolved against the row total (a missing or non-integer page is
 page 1, any integer out of range is the last page), so the total is
-computed first as a scalar.  The page itself is a sort with offset and
-limit, which Spark runs as a per-partition top-(offset+size) followed by one
-merge of at most that many rows per partition; deep pages are better read
-through the export.
+computed first as a scalar.  The report is sorted and written once with its row
+numbers, which come from one count per sorted range; a page is a filter on them.
+The last page costs no more than the first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from deskpulse.constants import (
     CLOSED_STATUS,
@@ -26,11 +24,16 @@ from deskpulse.constants import (
 )
 from deskpulse.functions.params import parse_date, parse_statuses, resolve_page
 from deskpulse.functions.scalar import comment_preview, ticket_link
+from deskpulse.operators.ordering import numbered_in_order
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
-from deskpulse.session import materialize
 from deskpulse.plans.satisfaction import satisfaction_rows
-from deskpulse.plans.tickets_by_area import REPORT_COLUMNS, group_area_counts
+from deskpulse.plans.tickets_by_area import (
+    REPORT_COLUMNS,
+    REPORT_ROW_TOTAL_SQL,
+    group_area_counts,
+    report_row_total,
+)
 from deskpulse.sources.tables import HelpdeskTables
 
 
@@ -45,14 +48,12 @@ def page_rows(df: DataFrame, order: list[Column], page: object, size: int = PAGE
     The result is written once to the checkpoint folder; the total and the
     page both read the written rows, so the report is computed only once.
     """
-    df = materialize(df)
-    total = df.count()
+    numbered = numbered_in_order(df, *order)
+    total = numbered.count()
     number, num_pages = resolve_page(page, total, size)
-    offset = (number - 1) * size
-    rows = df.orderBy(*order).offset(offset).limit(size)
-    position = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
-    rows = rows.withColumn("row_number", position.cast("bigint"))
-    return rows, number, num_pages, total
+    last = number * size
+    rows = numbered.where(F.col("row_number").between(last - size + 1, last))
+    return rows.orderBy("row_number"), number, num_pages, total
 
 
 def page_info(df: DataFrame, page: object, size: int = PAGE_SIZE) -> DataFrame:
@@ -115,6 +116,25 @@ def satisfaction_page_info(tables: HelpdeskTables | ReportInputs, start: object
     return page_info(detail, page, size)
 
 
+def report_page_info(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
+                     end: object = DEFAULT_END, status: object = CLOSED_STATUS,
+                     area: str = DEFAULT_AREA, page: object = 2, size: int = PAGE_SIZE
+                     ) -> DataFrame:
+    """Where a page stands within each of the two reports, one row per report.
+
+    Columns report, total, page_number, num_pages, previous_page and next_page
+    (null where there is none).
+    """
+    places = []
+    for report, total in report_row_total(tables, start, end, status, area).collect():
+        number, num_pages = resolve_page(page, total, size)
+        places.append((report, total, number, num_pages, number - 1 if number > 1 else None,
+                       number + 1 if number < num_pages else None))
+    spark = _inputs(tables).tables.tickets.sparkSession
+    return spark.createDataFrame(places, "report string, total bigint, page_number int, "
+                                         "num_pages int, previous_page int, next_page int")
+
+
 def _page_sql(ctes: str, rows: str, order: str, requested: int, columns: str) -> str:
     return ctes + f""",
 ordered AS (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM ({rows}) r),
@@ -159,3 +179,13 @@ SATISFACTION_PAGE_SQL = _page_sql(
             ELSE o.comentario_satisfacao END AS comentario_exibido,
        'https://helpdesk.invalid/ticket?id=' || CAST(o.ticket_id AS VARCHAR) AS ticket_link""",
 )
+
+
+# Page 2 of both reports.
+REPORT_PAGE_INFO_SQL = f"""
+SELECT report, total, page AS page_number, num_pages,
+       CASE WHEN page > 1 THEN page - 1 END AS previous_page,
+       CASE WHEN page < num_pages THEN page + 1 END AS next_page
+FROM (SELECT *, least(2, num_pages) AS page
+      FROM (SELECT *, CAST(greatest(1, ceil(total / 100.0)) AS INTEGER) AS num_pages
+            FROM ({REPORT_ROW_TOTAL_SQL})))"""

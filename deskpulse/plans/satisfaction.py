@@ -100,7 +100,9 @@ def summarize(detail: DataFrame, area: str, start: dt.date, end: dt.date,
     )
 
 
-# The sentence above the satisfaction table, as the web page words it.
+# The sentence above the satisfaction table, as the web page words it, with and
+# without answered surveys.
+NO_ANSWERS_SENTENCE = "Nenhum chamado com pesquisa respondida para {} entre {} e {}."
 SUMMARY_SENTENCE = ("O departamento {} obteve {} respostas de pesquisa de satisfação entre {} e {} "
                     "e obteve uma média de {} na avaliação de pesquisa de satisfação.")
 
@@ -110,13 +112,15 @@ def satisfaction_sentence(tables: HelpdeskTables | ReportInputs, start: object =
                           labels: Mapping[str, str] | None = None) -> DataFrame:
     """The summary as a sentence: day/month/year dates and a two-decimal mean.
 
-    One row, `sentence`; null when the area has no answered survey in the range.
+    One row, `sentence`.  An area without an answered survey in the range has a
+    sentence of its own.
     """
     summary = satisfaction_summary(tables, start, end, area, labels)
-    text = summary_text(SUMMARY_SENTENCE, F.col("area_label"), F.col("total"),
-                        display_date(F.col("inicio")), display_date(F.col("fim")),
+    days = display_date(F.col("inicio")), display_date(F.col("fim"))
+    text = summary_text(SUMMARY_SENTENCE, F.col("area_label"), F.col("total"), *days,
                         display_mean(F.col("media")))
-    return summary.select(F.when(F.col("total") > 0, text).alias("sentence"))
+    nothing = summary_text(NO_ANSWERS_SENTENCE, F.col("area_label"), *days)
+    return summary.select(F.when(F.col("total") > 0, text).otherwise(nothing).alias("sentence"))
 
 
 def satisfaction_summary(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.constants import SATISFACTION_CSV_HEADERS, TICKETS_CSV_HEADERS
 from deskpulse.functions.scalar import area_label, mean_or_zero, shortest_number, summary_text
+from deskpulse.operators.ordering import numbered_in_order
 from deskpulse.session import materialize
 
 BOM = "\ufeff"
@@ -140,6 +141,32 @@ def export_satisfaction_csv(detail: DataFrame, summary: DataFrame, path: str,
     return write_csv_rows(satisfaction_export_rows(detail, summary), path, single_file)
 
 
+def csv_field(text: Column) -> Column:
+    """One field of the export dialect: quoted only if it holds ';', a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(text.rlike('[;"\n\r]'), quoted).otherwise(text)
+
+
+def satisfaction_records(detail: DataFrame, summary: DataFrame) -> DataFrame:
+    """The satisfaction export's exact records in file order: record_number, record.
+
+    A record holds its line end; the first begins with the byte-order mark.
+    Comments sort by their bytes, a missing one like an empty one.
+    """
+    rows = satisfaction_export_rows(detail, summary)
+    ordered = numbered_in_order(rows, "_section", "_k0", "_k1", F.coalesce("_k2", F.lit("")),
+                                name="record_number")
+    fields = F.concat_ws(";", *(csv_field(F.col(c)) for c in _string_cols(4)))
+    return ordered.select("record_number", F.concat(fields, F.lit("\n")).alias("record"))
+
+
+def write_records(records: DataFrame, path: str) -> str:
+    """Write numbered records as text part files that are the export when joined in name order."""
+    lines = records.select(F.col("record").substr(F.lit(1), F.length("record") - 1))
+    lines.write.option("lineSep", "\n").text(path)
+    return path
+
+
 def export_satisfaction_by_area(selected: DataFrame, areas: DataFrame, path: str,
                                 labels: Mapping[str, str] | None = None) -> DataFrame:
     """One satisfaction CSV per area under `path/area=<area>/`, each with header and footer.

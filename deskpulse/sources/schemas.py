@@ -1,4 +1,4 @@
-"""Declared schemas of the seven helpdesk tables.
+"""Declared schemas of the helpdesk tables and the log of status changes.
 
 Ids are bigint, codes and 0/1 flags are int, times are timestamps without a
 time zone (wall clock as stored by the helpdesk), text is string.  Every
@@ -46,6 +46,10 @@ SURVEYS = _schema(
     ("id", _L), ("tickets_id", _L), ("type", _I), ("date_begin", _TS), ("date_answered", _TS),
     ("satisfaction", _I), ("comment", _S),
 )
+STATUS_LOG = _schema(
+    ("id", _L), ("tickets_id", _L), ("users_id", _L), ("date_mod", _TS), ("old_status", _I),
+    ("new_status", _I),
+)
 
 # Table name -> declared schema, in the order the reports list them.
 SCHEMAS: dict[str, T.StructType] = {
@@ -58,6 +62,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "surveys": SURVEYS,
 }
 
+# Tables that only some reports read; snapshots may lack them.
+EXTRA_SCHEMAS: dict[str, T.StructType] = {"status_log": STATUS_LOG}
+
 # Source-database table names without the installation's table prefix; the
 # JDBC reader prepends the prefix the caller gives.
 SOURCE_TABLE_NAMES: dict[str, str] = {

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.sources.schemas import SCHEMAS, SOURCE_TABLE_NAMES
+from deskpulse.sources.schemas import EXTRA_SCHEMAS, SCHEMAS, SOURCE_TABLE_NAMES
 
 TABLE_NAMES = tuple(SCHEMAS)
+_DECLARED = {**SCHEMAS, **EXTRA_SCHEMAS}
 
 
 class SchemaMismatchError(ValueError):
@@ -65,7 +66,7 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
 
 
 class HelpdeskTables:
-    """The seven helpdesk tables, each loaded on first use.
+    """The helpdesk tables, each loaded on first use.
 
     `loader(name)` must return the raw DataFrame of one table; the bundle
     conforms it to the declared schema.  Tables can also be given directly
@@ -75,19 +76,19 @@ class HelpdeskTables:
 
     def __init__(self, loader: Callable[[str], DataFrame] | None = None,
                  **frames: DataFrame) -> None:
-        unknown = set(frames) - set(TABLE_NAMES)
+        unknown = set(frames) - set(_DECLARED)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self._loader = loader
         self._frames = dict(frames)
 
     def table(self, name: str) -> DataFrame:
-        if name not in TABLE_NAMES:
+        if name not in _DECLARED:
             raise ValueError(f"unknown table {name!r}")
         if name not in self._frames:
             if self._loader is None:
                 raise ValueError(f"table {name!r} was not given")
-            self._frames[name] = conform(self._loader(name), SCHEMAS[name], name)
+            self._frames[name] = conform(self._loader(name), _DECLARED[name], name)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> HelpdeskTables:
@@ -123,6 +124,10 @@ class HelpdeskTables:
     def surveys(self) -> DataFrame:
         return self.table("surveys")
 
+    @cached_property
+    def status_log(self) -> DataFrame:
+        return self.table("status_log")
+
 
 def table_path(root: str, name: str) -> str:
     """Location of one table of a Parquet snapshot folder."""

@@ -9,8 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from deskpulse.sources.schemas import SCHEMAS
-from deskpulse.sources.tables import TABLE_NAMES, HelpdeskTables
+from deskpulse.sources.schemas import EXTRA_SCHEMAS, SCHEMAS
+from deskpulse.sources.tables import HelpdeskTables
+
+ALL_SCHEMAS = {**SCHEMAS, **EXTRA_SCHEMAS}
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +48,7 @@ def scratch() -> str:
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per helpdesk table of `folder`."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in ALL_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
@@ -54,8 +56,7 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 def make_tables(spark: SparkSession, rows: dict[str, list[dict]]) -> HelpdeskTables:
     """A bundle from small hand-written rows; absent columns are NULL, absent tables empty."""
     frames = {}
-    for name in TABLE_NAMES:
-        schema = SCHEMAS[name]
+    for name, schema in ALL_SCHEMAS.items():
         data = [tuple(r.get(f.name) for f in schema.fields) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)
     return HelpdeskTables(**frames)

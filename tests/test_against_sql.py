@@ -10,7 +10,16 @@ from __future__ import annotations
 import pytest
 
 from deskpulse import jobs
-from deskpulse.plans import categories, exports, pages, quality, satisfaction, trends
+from deskpulse.plans import (
+    categories,
+    exports,
+    pages,
+    quality,
+    report_facts,
+    satisfaction,
+    status_history,
+    trends,
+)
 from deskpulse.plans import tickets_by_area as tba
 from tests.conftest import duck_over, normalise
 
@@ -83,6 +92,20 @@ CASES = {
     "requester_group_trend": (jobs.requester_group_trend, trends.REQUESTER_GROUP_TREND_SQL),
     "technician_workload_by_group": (jobs.technician_workload_by_group,
                                      trends.TECHNICIAN_WORKLOAD_BY_GROUP_SQL),
+    "build_status_history": (jobs.build_status_history, status_history.STATUS_HISTORY_SQL),
+    "daily_backlog_by_area": (jobs.daily_backlog_by_area,
+                              status_history.DAILY_BACKLOG_BY_AREA_SQL),
+    "time_in_status_by_area": (jobs.time_in_status_by_area,
+                               status_history.TIME_IN_STATUS_BY_AREA_SQL),
+    "reopened_tickets_by_area": (jobs.reopened_tickets_by_area,
+                                 status_history.REOPENED_TICKETS_BY_AREA_SQL),
+    "ticket_status_journeys": (jobs.ticket_status_journeys,
+                               status_history.TICKET_STATUS_JOURNEYS_SQL),
+    "technician_outcomes": (jobs.technician_outcomes, status_history.TECHNICIAN_OUTCOMES_SQL),
+    "build_report_facts": (jobs.build_report_facts, report_facts.REPORT_FACTS_SQL),
+    "satisfaction_export_bytes": (jobs.satisfaction_export_bytes,
+                                  exports.SATISFACTION_EXPORT_RECORDS_SQL),
+    "report_page_info": (jobs.report_page_info, pages.REPORT_PAGE_INFO_SQL),
 }
 
 
