@@ -13,7 +13,7 @@ PATTERN = regex.compile(
 
 
 class PreTokens:
-    """The pre-tokens of texts; a special token's string is one of its own.
+    """The pre-tokens of texts; a special token's string is one of its own, unless `plain`.
 
     The pattern is much faster than the tokenizer's own splitter, but the two may
     know different versions of Unicode, in which a new letter is not a letter yet.
@@ -21,7 +21,7 @@ class PreTokens:
     with a character on which the two differ go to the tokenizer's splitter.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, plain: bool = False) -> None:
         kind = json.loads(tokenizer.to_str())
         splitter = kind["pre_tokenizer"] or {}
         if (splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]
