@@ -37,12 +37,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
     onwards = filling.rowsBetween(0, Window.unboundedFollowing)
     level = ((F.col("total") - F.coalesce(F.sum("room").over(before), F.lit(0.0)))
              / F.sum("weight").over(onwards))
+    # The first source that the level of those left does not fill ends the search.
+    reached = F.when(F.col("level") <= F.col("fills_at"), F.col("place"))
     return (sizes.withColumn("weight", weight).withColumn("room", room)
             .withColumn("total", total).withColumn("fills_at", F.col("room") / F.col("weight"))
-            .withColumn("level", level)
-            .withColumn("level", F.min_by(
-                F.when(F.col("level") <= F.col("fills_at"), F.col("level")),
-                F.when(F.col("level") <= F.col("fills_at"), F.col("fills_at"))).over(everything))
+            .withColumn("level", level).withColumn("place", F.row_number().over(filling))
+            .withColumn("level", F.min_by("level", reached).over(everything))
             .select("source", "source_size",
                     F.coalesce(F.least("room", F.col("level") * F.col("weight")),
                                F.col("room")).alias("target")))
@@ -73,37 +73,41 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     kept = [c for c in docs.columns
             if c not in ("size", "source_size", "target", "taken", "finish_time")]
     bits = max(1, math.ceil(math.log2(max(docs.count(), 2)) / 2))
-    queued = (docs.select(*kept)
-              .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
-                          .cast("long"))
-              .withColumn("_place", F.xxhash64("doc_id", "text", "source"))
-              .withColumn("_range", F.shiftrightunsigned("_place", 64 - bits)))
-    ranges = queued.groupBy("source", "_range").agg(F.sum("size").alias("range_size"))
+    # The document's own columns travel as one, so that none can be taken for another.
+    queued = docs.select(
+        F.struct(*kept).alias("doc"), "doc_id", "source",
+        # A key that is never null lets the join below use the window's partitioning.
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text", "source").alias("place"))
+    queued = queued.withColumn("range", F.shiftrightunsigned("place", 64 - bits))
+    ranges = queued.groupBy("source", "key", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")),
                              weights, most_repeats)
-    earlier = (Window.partitionBy("source").orderBy("_range")
+    earlier = (Window.partitionBy("key").orderBy("range")
                .rowsBetween(Window.unboundedPreceding, -1))
     starts = (ranges.withColumn("range_start", F.coalesce(F.sum("range_size").over(earlier),
                                                           F.lit(0)))
               .alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
-              .select(F.col("r.source").alias("_source"), F.col("_range").alias("_start_range"),
-                      "range_start", "source_size", "target"))
-    queue = (Window.partitionBy("source", "_range").orderBy("_place", "doc_id", "size")
+              .select("key", "range", "range_start", "source_size", "target"))
+    queue = (Window.partitionBy("key", "range").orderBy("place", "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, 0))
-    end = F.col("range_start") + F.col("_queued")
+    end = F.col("range_start") + F.col("queued")
     budget = F.round("target").cast("long")
     taken = sum((F.greatest(F.lit(0), F.least(
         F.col("size"), budget - F.col("source_size") * turn - (end - F.col("size"))))
         for turn in range(most_repeats)), F.lit(0))
-    return (queued.withColumn("_queued", F.sum("size").over(queue))
-            .join(starts, F.expr("source <=> _source AND _range = _start_range"))
+    return (queued.withColumn("queued", F.sum("size").over(queue))
+            .join(starts, ["key", "range"])
             .withColumn("taken", taken.cast("long"))
             .withColumn("finish_time", F.when(F.col("target") > 0, end / F.col("target")))
-            .select(*kept, "size", "source_size", "target", "taken", "finish_time")
-            .orderBy("finish_time", "doc_id"))
+            .orderBy("finish_time", "doc_id")
+            .select(*(F.col("doc")[c].alias(c) for c in kept),
+                    "size", "source_size", "target", "taken", "finish_time"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents: one row per document with the words taken from it."""
-    mixed = mix_sources(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "finish_time", "source")
