@@ -28,9 +28,10 @@ PERCENT = 80
 def _numbered(docs: DataFrame) -> DataFrame:
     """The documents with a number of its own for every row, repeated rows and null ids included.
 
-    They are stored, so that the numbers stay the same each time they are read.
+    Stages read stored tables, whose rows come in the same order each time, so the
+    numbers stay the same and no second copy of the texts is needed.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
