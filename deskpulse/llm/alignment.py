@@ -37,8 +37,9 @@ from deskpulse.llm.token_counts import Numbers, pack, unpack
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
-# Text whose matrices are held at a time.
-BYTES_AT_ONCE = 2_000_000
+# Text whose links are numbered together, and text whose tokens and matrices are held at a time.
+BLOCK_CHARS = 8_000_000
+CHARS_AT_ONCE = 1_000_000
 
 DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 LINKED = f"block long, {DOCUMENTS}, links binary, number int, a int, b int, holders int"
@@ -169,15 +170,16 @@ class Aligner:
         return [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts]
 
 
-def _chunks(tokens: list[tuple[np.ndarray, np.ndarray]], sizes: list[int]) -> Iterator[list]:
-    chunk, held = [], 0
-    for pair, size in zip(tokens, sizes, strict=True):
-        if chunk and held + size > BYTES_AT_ONCE:
-            yield chunk
-            chunk, held = [], 0
-        chunk.append(pair)
-        held += size
-    yield chunk
+def _slices(texts: list[str | None], most: int) -> Iterator[slice]:
+    """Neighbouring texts of up to `most` characters together; a longer text is alone."""
+    first, held = 0, 0
+    for place, text in enumerate(texts):
+        if place > first and held + len(text or "") > most:
+            yield slice(first, place)
+            first, held = place, 0
+        held += len(text or "")
+    if texts:
+        yield slice(first, len(texts))
 
 
 def _link(byte_level: str, pieces: bytes):
@@ -185,41 +187,50 @@ def _link(byte_level: str, pieces: bytes):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(byte_level, pieces)
-        width = len(aligner.lengths[1])
-        squeeze = zstandard.ZstdCompressor(1).compress
-        first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate((batch for batch in batches if len(batch)), first):
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
             texts = batch["text"].to_pylist()
-            tokens = aligner.tokens(texts)
-            n_groups, digests, owners, keys, times, before = [], [], [], [], [], 0
-            for chunk in _chunks(tokens, [len(text or "") for text in texts]):
-                groups, written, (owner, a, b, n) = aligner.align(chunk)
-                n_groups.append(groups)
-                digests += written
-                owners.append(owner + before)
-                keys.append(a * width + b)
-                times.append(n)
-                before += len(chunk)
-            owner, keys, times = map(np.concatenate, (owners, keys, times))
-            links, number, holders = np.unique(keys, return_inverse=True, return_counts=True)
-            # Common links get small numbers, which pack well.
-            rank = np.argsort(-holders, kind="stable")
-            place = np.empty(len(rank), np.int64)
-            place[rank] = np.arange(len(rank))
-            order = np.lexsort([place[number], owner])
-            number, times, owner = place[number][order], times[order], owner[order]
-            bounds = starts(np.bincount(owner, minlength=len(texts)))
-            packed = [squeeze(pack(number[a:b], times[a:b])) for a, b in zip(bounds, bounds[1:])]
-            n_links = np.bincount(owner, times, len(texts)).astype(np.int64)
-            yield _rows(len(texts), block=np.full(len(texts), block), doc_id=batch["doc_id"],
-                        n_a=[len(a) for a, _ in tokens], n_b=[len(b) for _, b in tokens],
-                        n_groups=np.concatenate(n_groups), n_links=n_links, groups_sha256=digests,
-                        links=packed)
-            yield _rows(len(links), block=np.full(len(links), block), number=np.arange(len(links)),
-                        a=links[rank] // width, b=links[rank] % width, holders=holders[rank])
+            for part in _slices(texts, BLOCK_CHARS):
+                yield from _link_block(aligner, block, texts[part],
+                                       batch["doc_id"].slice(part.start, part.stop - part.start))
+                block += 1
     return link
 
 
+def _link_block(aligner: Aligner, block: int, texts: list[str | None], doc_ids: pa.Array
+                ) -> Iterator[pa.RecordBatch]:
+    width = len(aligner.lengths[1])
+    squeeze = zstandard.ZstdCompressor(1).compress
+    n_a, n_b, n_groups, digests, owners, keys, times = [], [], [], [], [], [], []
+    for part in _slices(texts, CHARS_AT_ONCE):
+        tokens = aligner.tokens(texts[part])
+        groups, written, (owner, a, b, n) = aligner.align(tokens)
+        n_a += [len(a) for a, _ in tokens]
+        n_b += [len(b) for _, b in tokens]
+        n_groups.append(groups)
+        digests += written
+        owners.append(owner + part.start)
+        keys.append(a * width + b)
+        times.append(n)
+    owner, times = np.concatenate(owners), np.concatenate(times)
+    links, number, holders = np.unique(np.concatenate(keys), return_inverse=True,
+                                       return_counts=True)
+    # Common links get small numbers, which pack well.
+    rank = np.argsort(-holders, kind="stable")
+    place = np.empty(len(rank), np.int64)
+    place[rank] = np.arange(len(rank))
+    number = place[number]
+    order = np.lexsort([number, owner])
+    number, times, owner = number[order], times[order], owner[order]
+    bounds = starts(np.bincount(owner, minlength=len(texts)))
+    yield _rows(len(texts), block=np.full(len(texts), block), doc_id=doc_ids, n_a=n_a, n_b=n_b,
+                n_groups=np.concatenate(n_groups), groups_sha256=digests,
+                n_links=np.bincount(owner, times, len(texts)).astype(np.int64),
+                links=[squeeze(pack(number[a:b], times[a:b])) for a, b in zip(bounds, bounds[1:])])
+    yield _rows(len(links), block=np.full(len(links), block), number=np.arange(len(links)),
+                a=links[rank] // width, b=links[rank] % width, holders=holders[rank])
+
+
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
 
 

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -64,7 +65,8 @@ def by_walking(texts, tokenizer, model):
     return out
 
 
-def test_equals_walking_over_both(spark):
+@pytest.mark.parametrize("sizes", [(8_000_000, 1_000_000), (400, 50)])
+def test_equals_walking_over_both(spark, sizes):
     draw = random.Random(2)
     texts = TEXTS + ["".join(draw.choices("ab é.,\n好1", k=draw.randint(1, 60))) for _ in range(60)]
     ids = [None if n == 4 else 2 ** 53 + n for n in range(len(texts))]
@@ -75,7 +77,17 @@ def test_equals_walking_over_both(spark):
     want = by_walking(texts, tokenizer, SentencePieceProcessor(model_file=files[1]))
     docs = spark.createDataFrame([(i, t, 1) for i, t in zip(ids, texts)],
                                  "doc_id long, text string, number long").repartition(3)
-    got = {r[0]: tuple(r)[1:] for r in alignment.align_tokenizers(docs, *files).collect()}
+    link = alignment._link
+
+    def in_blocks(*args):  # the sizes travel with the function to Spark's workers
+        def run(batches):
+            alignment.BLOCK_CHARS, alignment.CHARS_AT_ONCE = sizes
+            yield from link(*args)(batches)
+        return run
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(alignment, "_link", in_blocks)
+        got = {r[0]: tuple(r)[1:] for r in alignment.align_tokenizers(docs, *files).collect()}
     assert got == dict(zip(ids, want, strict=True))
     assert sum(row[0] > 0 for row in want) > 60
     assert alignment.align_tokenizers(docs.limit(0), *files).count() == 0
