@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ PIECES_FILE = "piece_bpe_32k.model"
 # Text whose links are numbered together, and text whose tokens and matrices are held at a time.
 BLOCK_CHARS = 8_000_000
 CHARS_AT_ONCE = 1_000_000
+# Distinct pre-tokens whose pieces a worker keeps before it starts afresh.
+KNOWN_WORDS = 300_000
 
 DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 LINKED = f"block long, {DOCUMENTS}, links binary, number int, a int, b int, holders int"
@@ -62,7 +65,7 @@ def letters_of_bytes() -> dict[str, int]:
 
 
 class ByteLevel:
-    """A byte-level tokenizer; each distinct pre-token of some texts is encoded once."""
+    """A byte-level tokenizer; a pre-token is encoded when it is first met."""
 
     def __init__(self, description: str) -> None:
         self.tokenizer = Tokenizer.from_str(description)
@@ -74,15 +77,23 @@ class ByteLevel:
             self.bytes[number] = (bytes(map(letters.__getitem__, token))
                                   if letters.keys() >= set(token) else token.encode())
 
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = Numbers()
+        self.lengths = self.ids = np.empty(0, np.int64)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        numbers = Numbers()
-        words = [np.array([numbers[word] for word in self.pre_tokens.of(text)], np.int64)
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget()
+        words = [np.array(list(map(self.numbers.__getitem__, self.pre_tokens.of(text))), np.int64)
                  for text in texts]
-        pieces = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(
-            list(numbers), add_special_tokens=False)]
-        lengths = np.array([len(ids) for ids in pieces], np.int64)
-        first, ids = starts(lengths), np.array([i for word in pieces for i in word], np.int64)
-        return [ids[stretches(first[word], lengths[word])] for word in words]
+        new = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(
+            list(islice(self.numbers, len(self.lengths), None)), add_special_tokens=False)]
+        self.lengths = np.concatenate([self.lengths, np.array(list(map(len, new)), np.int64)])
+        self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(new)), np.int64)])
+        first = starts(self.lengths)
+        return [self.ids[stretches(first[word], self.lengths[word])] for word in words]
 
 
 class Pieces:
@@ -117,8 +128,9 @@ class Aligner:
         for text, a, b in zip(spaced, self.a.encode(spaced), self.b.encode(
                 [text or "" for text in texts]), strict=True):
             whole = text.encode()
-            same = all(b"".join(map(side.bytes.__getitem__, ids.tolist())) == whole
-                       for side, ids in ((self.a, a), (self.b, b)))
+            # A byte-level tokenizer keeps every byte; its length shows that it did.
+            same = (self.lengths[0][a].sum() == len(whole)
+                    and b"".join(map(self.b.bytes.__getitem__, b.tolist())) == whole)
             found.append((a, b) if same and text else (none, none))
         return found
 

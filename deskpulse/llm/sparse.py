@@ -39,7 +39,8 @@ class Csr:
             place = place[order]
             first = np.flatnonzero(np.diff(place, prepend=-1))
             place, value = place[first], np.add.reduceat(value[order], first)
-        return cls(np.searchsorted(place, np.arange(height + 1) * width), place % width, value, width)
+        row, column = np.divmod(place, max(width, 1))
+        return cls(starts(np.bincount(row, minlength=height)), column, value, width)
 
     @property
     def height(self) -> int:
