@@ -30,7 +30,7 @@ SHINGLES_AT_ONCE = 1_000_000
 _ORDERINGS = np.random.default_rng(11).integers(0, 2 ** 63, (ORDERS * FILTERS,), np.uint64) * 2 + 1
 _JOINER = np.uint64(0xD6E8FEB86659FD93)
 
-SIGNATURE = "doc_id long, n_shingles long, digest binary, filters array<long>"
+SIGNATURE = "doc_id string, n_shingles long, digest binary, filters array<long>"
 
 
 def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -115,8 +115,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     all candidates; within one, real sets are compared exactly.  A component of
     many documents is cut into parts, and every two parts meet in one task.
     """
-    signed = stored(docs.select("doc_id", "text")
-                    .mapInPandas(_signatures(words), SIGNATURE), "signatures")
+    # Ids travel as text: pandas would round large ones beside a null.
+    signed = stored(docs.select(F.col("doc_id").cast("string"), "text")
+                    .mapInPandas(_signatures(words), SIGNATURE)
+                    .withColumn("doc_id", F.col("doc_id").cast("long")), "signatures")
     sets = stored(signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
                   .groupBy("digest").agg(F.min("doc_id").alias("doc_id"),
                                          F.first("n_shingles").alias("n_shingles"),

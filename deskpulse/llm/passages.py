@@ -17,7 +17,7 @@ from deskpulse.llm.windows import covered, word_symbols
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 10
 
-KEPT = "doc_id long, n_words long, n_removed long, kept string"
+KEPT = "doc_id string, n_words long, n_removed long, kept string"
 
 
 def keep_first_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -52,11 +52,12 @@ def keep_first_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
                     kept = [words[k] for k in np.flatnonzero(~gone)]
                 out.append((doc_id, len(words), removed,
                             b" ".join(words if kept is None else kept).decode("utf-8", "replace")))
-            frame = pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"])
-            yield frame.assign(doc_id=frame["doc_id"].astype("Int64"))
+            yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"])
 
-    return (rows.join(again, "row", "left").select("row", "rank", "doc_id", "text", "again")
-            .mapInPandas(keep, KEPT))
+    # Ids travel as text: pandas would round large ones beside a null.
+    return (rows.join(again, "row", "left")
+            .select("row", F.col("doc_id").cast("string"), "text", "again")
+            .mapInPandas(keep, KEPT).withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def later_passages(spark: SparkSession, folder: str) -> DataFrame:

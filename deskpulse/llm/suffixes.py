@@ -29,7 +29,7 @@ RUN_SUFFIXES = 2_000_000
 SAMPLED_DOCUMENTS = 2_000
 
 RUNS = ("span int, shared binary, rest binary, n binary, whole binary, several binary")
-KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+KEPT = "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def anchored_suffixes(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -218,11 +218,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     raw = raw[~gone]
                 out.append((doc_id, size, removed, spans, raw.tobytes()))
-            frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-            yield frame.assign(doc_id=frame["doc_id"].astype("Int64"))
+            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (rows.join(again, "row", "left").select("row", "rank", "doc_id", "text", "again")
-            .mapInPandas(keep, KEPT))
+    # Ids travel as text: pandas would round large ones beside a null.
+    return (rows.join(again, "row", "left")
+            .select("row", F.col("doc_id").cast("string"), "text", "again")
+            .mapInPandas(keep, KEPT).withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
