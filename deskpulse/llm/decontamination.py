@@ -13,37 +13,42 @@ from pyspark.sql import functions as F
 from deskpulse.llm.tables import read_table
 from deskpulse.llm.text import bare_words, ngram_hashes, split_words
 
-# Words of a seed, and the edits (as a share of an item's words) to tolerate.
+# Most words of a seed, and the edits (as a share of an item's words) to tolerate.
 SEED_WORDS = 3
 EDITS = 0.25
-# Items under this many words have seeds of two words: a quarter of their words
-# edited can leave no three in a row.  They also need more of their words.
-SHORT_ITEM = 10
-SHORT_SEED = 2
-LEAST_WORDS = 3
+# What an alignment gains by a matching word and loses by one that is replaced,
+# left out or put in.  With these, the best alignment of a copy whose edits are
+# tolerated always has the words that `words_needed` asks for.
+MATCH = 3
+EDIT = 1
 # Seeds that more than this share of the different items contain are looked up
 # only for items that have too few others.
 COMMON_SEED = 0.05
 # Items whose seeds go to every executor at a time; more take more passes.
 ITEMS_AT_ONCE = 50_000
 
-LEAKS = "doc_id long, item_id long, similarity double, first_word long, last_word long"
+LEAKS = "doc_id string, item_id long, similarity double, first_word long, last_word long"
+
+
+def seed_words(size: int) -> int:
+    """How many words in a row surely stay together in a copy of an item of `size` words."""
+    edits = math.floor(EDITS * size)
+    return min(SEED_WORDS, math.ceil((size - edits) / (edits + 1)))
 
 
 class Seeds:
-    """The n-grams of the short or the long ones of some benchmark items, for searching.
+    """The n-grams of those benchmark items whose seeds have `size` words, for searching.
 
     Items of the same words are one.  Which items a document shares enough seeds
     with does not depend on the other items.
     """
 
-    def __init__(self, items: Iterable[tuple[int, str | None]], short: bool) -> None:
-        self.size = SHORT_SEED if short else SEED_WORDS
+    def __init__(self, items: Iterable[tuple[int, str | None]], size: int) -> None:
+        self.size = size
         ids: dict[bytes, set[int]] = {}
         for item_id, text in items:
             words = _words(text)
-            if (item_id is not None and len(words) >= LEAST_WORDS
-                    and (len(words) < SHORT_ITEM) == short):
+            if item_id is not None and len(words) and seed_words(len(words)) == size:
                 ids.setdefault(words.tobytes(), set()).add(item_id)
         self.items = [(sorted(found), np.frombuffer(words, np.uint64))
                       for words, found in ids.items()]
@@ -95,59 +100,40 @@ def _words(text: str | None) -> np.ndarray:
 
 
 def words_needed(size: int) -> int:
-    """How many words of an item of `size` words a copy has, in order."""
-    return math.ceil((1 - EDITS) * size) if size < SHORT_ITEM else math.ceil(size / 2)
-
-
-def in_order(places: Iterable[int], size: int) -> int:
-    """The longest common subsequence of an item of `size` words and some other words.
-
-    `places` has, for each of these, the bits of its places in the item.
-    """
-    full = (1 << size) - 1
-    free = full
-    for place in places:
-        hit = free & place
-        free = ((free + hit) | (free - hit)) & full
-    return size - free.bit_count()
+    """How many words of an item of `size` words a copy has: half and two more, or three quarters."""
+    return math.ceil(size / 2 + min(size / 4, 2))
 
 
-def best_copy(item: np.ndarray, words: np.ndarray, reach: int) -> tuple[int, int, int]:
-    """The most words of an item that `reach` words in a row have in order.
+def best_alignment(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """The best Smith-Waterman alignment of an item with any part of some words.
 
-    Returns their number and the first and last word of the copy; (0, 0, 0) if
-    fewer than a copy needs.
+    Returns the number of words that match in it, and its first and last word.
+    The table is filled item word by item word; each cell carries the matches
+    and the start of its alignment, so no table is kept to trace them back.
     """
-    size = len(item)
-    bits: dict[int, int] = {}
-    for k, word in enumerate(item.tolist()):
-        bits[word] = bits.get(word, 0) | 1 << k
-    at = np.flatnonzero(np.isin(words, item))
-    if not len(at):
-        return 0, 0, 0
-    places = [bits[word] for word in words[at].tolist()]
-    stops = np.searchsorted(at, at + reach)
-    # The fullest window first: its result lets most others be passed over.
-    start = int((stops - np.arange(len(at))).argmax())
-    best, where = in_order(places[start:stops[start]], size), start
-    if best < words_needed(size):
-        best, where = words_needed(size) - 1, -1
-    k = 0
-    while k < len(at) and best < size:
-        matched = in_order(places[k:stops[k]], size)
-        if matched > best:
-            best, where = matched, k
-        # A later window has at most one more match for every word that it adds.
-        k = max(k + 1, int(np.searchsorted(stops, stops[k] + best + 1 - matched)))
-    if where < 0:
-        return 0, 0, 0
-    last = where + best - 1
-    while in_order(places[where:last + 1], size) < best:
-        last += 1
-    first = last - best + 1
-    while in_order(places[first:last + 1], size) < best:
-        first -= 1
-    return best, int(at[first]), int(at[last])
+    at = np.arange(len(words) + 1)
+    score, matched, start = np.zeros_like(at), np.zeros_like(at), at
+    top = best = first = last = 0
+    for word in item:
+        hit = words == word
+        along = score[:-1] + np.where(hit, MATCH, -EDIT)
+        skipped = score[1:] - EDIT
+        step = along >= skipped
+        level = np.zeros_like(at)
+        level[1:] = np.maximum(np.where(step, along, skipped), 0)
+        matches, begin = np.zeros_like(at), at.copy()
+        matches[1:] = np.where(step, matched[:-1] + hit, matched[1:])
+        begin[1:] = np.where(step, np.where(score[:-1] > 0, start[:-1], at[:-1]), start[1:])
+        matches[level == 0] = 0
+        # Words put in cost the same each, so a running maximum finds the best place to come from.
+        level += EDIT * at
+        highest = np.maximum.accumulate(level)
+        source = np.maximum.accumulate(np.where(level == highest, at, 0))
+        score, matched, start = highest - EDIT * at, matches[source], begin[source]
+        k = int(score.argmax())
+        if score[k] > top:
+            top, best, first, last = int(score[k]), int(matched[k]), int(start[k]), k - 1
+    return best, first, last
 
 
 def _near(places: np.ndarray, reach: int, least: int) -> Iterator[tuple[int, int]]:
@@ -166,7 +152,7 @@ def _near(places: np.ndarray, reach: int, least: int) -> Iterator[tuple[int, int
         yield max(start, 0), stop
 
 
-def leaks_in(doc_id: int, text: str | None, seeds: Iterable[Seeds]) -> Iterator[tuple]:
+def leaks_in(doc_id: object, text: str | None, seeds: Iterable[Seeds]) -> Iterator[tuple]:
     """The items that a document copies, each with its best copy."""
     words = _words(text)
     for some in seeds:
@@ -175,10 +161,10 @@ def leaks_in(doc_id: int, text: str | None, seeds: Iterable[Seeds]) -> Iterator[
             reach = len(item) + math.ceil(EDITS * len(item))
             matched, first, last = 0, 0, 0
             for start, stop in _near(places, reach, int(some.least[owner])):
-                copy = best_copy(item, words[start:stop], reach)
+                copy = best_alignment(item, words[start:stop])
                 if copy[0] > matched:
                     matched, first, last = copy[0], start + copy[1], start + copy[2]
-            if matched:
+            if matched >= words_needed(len(item)):
                 for item_id in item_ids:
                     yield doc_id, item_id, matched / len(item), first, last
 
@@ -186,18 +172,17 @@ def leaks_in(doc_id: int, text: str | None, seeds: Iterable[Seeds]) -> Iterator[
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: one row per document and item.
 
-    Seeds are the items' three-word sequences (two-word ones for items under ten
-    words), those that few items share first.  Where a document has enough seeds of an item
-    close together, the item's words are counted that stand there in order,
-    whatever stands between them, within a quarter more words than the item
-    has; `similarity` is their share of the item.  A copy has at least half of
-    the words, or three quarters for an item under ten words.  Items edited in
-    up to a quarter of their words are found, which the number of seeds asked
-    for never excludes.  `first_word` and `last_word` say where, counting words
-    that are more than punctuation.
-
-    Null and empty texts and items of fewer than three words match nothing.
-    Repeated rows are looked at one by one.  No row is moved between tasks.
+    Seeds are short word sequences of the items, those that few items share first.
+    Where a document has enough seeds of an item close together, the two are
+    aligned (Smith-Waterman); `similarity` is the share of the item's words that
+    match in the best alignment.  A copy has at least half of the words and two
+    more, but never needs more than three quarters.  Items edited in up to a
+    quarter of their words are always found.  `first_word` and `last_word` say
+    where, counting words that are more than punctuation.
+
+    Items may have any length: one of a single word is found wherever that word
+    stands.  Null and empty texts match nothing.  Repeated rows are looked at one
+    by one.  No row is moved between tasks.
     """
     items = benchmark.select("item_id", "text")
     blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
@@ -206,7 +191,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = [(r.item_id, r.text) for r in part.collect()]
         seeds = docs.sparkSession.sparkContext.broadcast(
-            [Seeds(rows, short) for short in (False, True)])
+            [Seeds(rows, size) for size in range(1, SEED_WORDS + 1)])
 
         def search(batches: Iterator[pd.DataFrame], seeds=seeds) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -214,7 +199,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         for leak in leaks_in(doc_id, text, seeds.value)]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in LEAKS.split(", ")])
 
-        leaks = docs.select("doc_id", "text").mapInPandas(search, LEAKS)
+        # Ids travel as text: pandas would round large ones beside a null.
+        leaks = (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(search, LEAKS)
+                 .withColumn("doc_id", F.col("doc_id").cast("long")))
         found = leaks if found is None else found.unionByName(leaks)
     return found
 

@@ -189,22 +189,70 @@ def test_edited_benchmark_items_are_found(spark):
 
 @pytest.mark.parametrize(("size", "dropped", "found"), [
     (40, range(2, 40, 5), True), (40, range(15, 25), True), (15, (3, 7, 11), True),
-    (8, (2, 5), True), (6, (2,), True), (6, (0, 1, 2), False), (9, (0, 1, 2), False)])
+    (8, (2, 5), True), (6, (2,), True), (1, (), True), (2, (), True), (2, (1,), False), (4, (1,), True),
+    (10, (2, 5), True), (10, (0, 1, 2, 3), False), (6, (0, 1, 2), False), (9, (0, 1, 2), False)])
 def test_copies_with_dropped_words(size, dropped, found):
     item = [f"w{k}" for k in range(size)]
     copy = [w for k, w in enumerate(item) if k not in dropped]
-    seeds = [decontamination.Seeds([(7, " ".join(item))], short) for short in (False, True)]
+    seeds = [decontamination.Seeds([(7, " ".join(item))], n) for n in (1, 2, 3)]
     got = list(decontamination.leaks_in(1, " ".join(prose(9, 80) + copy + prose(10, 80)), seeds))
     assert got == ([(1, 7, len(copy) / size, 80, 79 + len(copy))] if found else [])
 
 
+def plain_alignment(item: list[int], words: list[int]) -> int:
+    """The best score of any local alignment, cell by cell."""
+    above, best = [0] * (len(words) + 1), 0
+    for a in item:
+        row = [0]
+        for k, b in enumerate(words):
+            row.append(max(0, above[k] + (decontamination.MATCH if a == b else -decontamination.EDIT),
+                           above[k + 1] - decontamination.EDIT, row[k] - decontamination.EDIT))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_alignment_equals_a_plain_one():
+    pick = random.Random(12)
+    for _ in range(300):
+        item, text = (pick.choices(range(9), k=pick.randint(1, 14)) for _ in range(2))
+        matched, first, last = decontamination.best_alignment(np.array(item), np.array(text))
+        best = plain_alignment(item, text)
+        assert (matched > 0) == (best > 0) and decontamination.MATCH * matched >= best
+        if best:  # the stretch that it names holds the whole alignment
+            assert plain_alignment(item, text[first:last + 1]) == best
+            assert item.count(text[first]) and item.count(text[last])
+
+
+def test_every_tolerated_edit_is_found():
+    pick = random.Random(13)
+    for size in [*range(1, 30), 60]:
+        item = [f"w{k}" for k in range(size)]
+        seeds = [decontamination.Seeds([(7, " ".join(item))], n) for n in (1, 2, 3)]
+        for _ in range(20):
+            copy = list(item)
+            for place in sorted(pick.sample(range(size), size // 4), reverse=True):
+                copy[place:place + 1] = pick.choice([[], ["x"], [copy[place], "x"]])
+            text = " ".join(prose(9, 30) + copy + prose(10, 30))
+            assert len(list(decontamination.leaks_in(1, text, seeds))) == 1, copy
+
+
+def test_large_ids_beside_a_null(spark):
+    large, text = 2 ** 53 + 1, " ".join(prose(60, 60))
+    docs = spark.createDataFrame([(large, text), (None, text), (large + 2, text)],
+                                 "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    for found in (near_duplicates.near_duplicate_groups(docs), passages.keep_first_passages(docs),
+                  suffixes.remove_repeats(docs), decontamination.find_leaks(docs, items)):
+        assert {r.doc_id for r in found.collect()} == {large, None, large + 2}
+
+
 def test_items_that_fill_a_benchmark():
     item = [f"w{k}" for k in range(30)]
     near = [" ".join([*item[:k], "outra", *item[k + 1:]]) for k in range(0, 30, 3)]
     others = [" ".join(prose(k, 30)) for k in range(20, 40)]
     copy = " ".join(prose(9, 80) + item + prose(10, 80))
     for texts in ([" ".join(item)] * 3, [" ".join(item), *near], [" ".join(item), *near, *others]):
-        seeds = decontamination.Seeds(enumerate(texts), False)
+        seeds = decontamination.Seeds(enumerate(texts), 3)
         got = {leak[1]: leak[2] for leak in decontamination.leaks_in(1, copy, [seeds])}
         same = texts.count(texts[0])
         assert got == {k: 1 if k < same else 29 / 30
