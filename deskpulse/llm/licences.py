@@ -41,6 +41,9 @@ NOTICES = {
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"),
              ("authoris", "authoriz"), ("favour", "favor"), ("honour", "honor"))
 
+# Words by which the place is found where a text of several lines may start.
+START_WORDS = 6
+
 # What follows "copyright" at the start of a line inside a licence's own sentences.
 RUNNING_TEXT = (r"\s+(?:notices?|licen[cs]es?|holders?|owners?|laws?|interest|disclaimer|statement|"
                 r"permission|treaty|and|or|on|in|to)\b")
@@ -77,43 +80,80 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, text string")
 
 
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), _words(text), F.lit(" "))
+
+
+def _start(run: Column) -> Column:
+    """The first START_WORDS words of a run, which begins with a space."""
+    return F.substring_index(run, " ", START_WORDS + 1)
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Documents that are, or contain, a known licence text.
 
     `known` has the columns licence and text.  Returns doc_id, licence, `whole`
     (the entire document is the licence text) and `n_lines` (lines that are).  A
-    text of one line matches whole lines; one of several lines matches wherever
-    its words stand in a row, however they are wrapped, and counts as one line.
-    Null and empty texts match nothing; repeated rows of a document count once
-    each.
+    text of one line matches whole lines; one of several lines (and at least
+    START_WORDS words) matches wherever its words stand in a row, however they are
+    wrapped, and counts as one line.  Null and empty texts match nothing;
+    repeated rows of a document count once each; documents without an id are
+    reported together.
+
+    Everything is found by digest, in one pass over the documents.  Lines and
+    whole documents are looked up as they are.  For texts of several lines, a
+    document is cut where one of them may start, by its first words; as many
+    characters as such a text has are then digested from there.
     """
     forms = stored(known.select("licence", canonical(F.col("text")).alias("form"))
                    .where(F.length(_words(F.col("form"))) > 0)
                    .select("licence", _digest(F.col("form")).alias("digest"),
-                           F.concat(F.lit(" "), _words(F.col("form")), F.lit(" ")).alias("run"),
+                           _spaced(F.col("form")).alias("run"),
                            F.trim("form").contains("\n").alias("several")).distinct(),
                    "licence-forms")
-    digests = forms.select("licence", "digest").distinct()
-    form = docs.select("doc_id", canonical(F.col("text")).alias("form"))
+    runs = (forms.where(F.col("several") & (F.size(F.split("run", " ")) >= START_WORDS + 2))
+            .withColumn("start", _start(F.col("run"))))
+    # The known texts alone decide where to cut, and how many pieces the longest covers.
+    starts = sorted(r.start for r in runs.select("start").distinct().collect())
+    cuts = f"(?=(?:{'|'.join(starts)}) )" if starts else "$"
+    pieces = (runs.agg(F.max(F.size(F.split("run", cuts)))).first()[0] or 0) + 1
+    longest = runs.agg(F.max(F.length("run"))).first()[0] or 0
+
+    keys = shipped_if_small(stored(
+        forms.select(F.col("digest").alias("key"), F.lit(None).cast("int").alias("length"))
+        .unionByName(runs.select(F.col("start").alias("key"), F.length("run").alias("length")))
+        .distinct(), "licence-keys"))
+    digests = shipped_if_small(stored(
+        forms.select("licence", "digest", "several")
+        .unionByName(runs.select("licence", F.sha2("run", 256).alias("digest"), "several"))
+        .groupBy("licence", "digest").agg(F.min("several").alias("several")), "licence-digests"))
+
+    def part(whole: bool, key: Column, run: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), key.alias("key"), run.alias("run"))
+
+    no_run = F.lit(None).cast("string")
     lines = F.filter(F.split("form", r"\n+"), lambda line: F.length(F.trim(line)) > 0)
-
-    def part(whole: bool, text: Column) -> Column:
-        return F.struct(F.lit(whole).alias("whole"), _digest(text).alias("digest"))
-
-    parts = form.select("doc_id", F.explode(F.concat(
-        F.array(part(True, F.col("form"))),
-        F.transform(lines, lambda line: part(False, line)))).alias("part"))
-    single = (parts.select("doc_id", "part.*").join(shipped_if_small(digests), "digest")
-              .select("doc_id", "licence", "whole", (~F.col("whole")).cast("long").alias("n")))
-    runs = F.broadcast(forms.where("several").groupBy("licence")
-                       .agg(F.collect_set("run").alias("runs")))
-    several = (form.select("doc_id", F.concat(F.lit(" "), _words(F.col("form")), F.lit(" "))
-                           .alias("words"))
-               .join(runs, F.exists("runs", lambda run: F.col("words").contains(run)))
-               .select("doc_id", "licence", F.lit(False).alias("whole"),
-                       F.lit(1).cast("long").alias("n")))
-    return (single.unionByName(several).groupBy("doc_id", "licence")
-            .agg(F.max("whole").alias("whole"), F.sum("n").alias("n_lines")))
+    cut = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                       canonical(F.col("text")).alias("form"))
+           .select("row", "doc_id", "form", F.transform(
+               F.split(_spaced(F.col("form")), cuts),
+               lambda piece: F.substring(piece, 1, longest)).alias("pieces")))
+    begun = F.transform("pieces", lambda piece, k: F.substring(
+        F.array_join(F.slice("pieces", k + 1, F.lit(pieces)), ""), 1, longest))
+    found = cut.select("row", "doc_id", F.explode(F.concat(
+        F.array(part(True, _digest(F.col("form")), no_run)),
+        F.transform(lines, lambda line: part(False, _digest(line), no_run)),
+        F.transform(begun, lambda run: part(False, _start(run), run)))).alias("part"))
+    digest = F.when(F.col("length").isNull(), F.col("key")).otherwise(
+        F.sha2(F.expr("substring(run, 1, length)"), 256))
+    return (found.select("row", "doc_id", "part.*").join(keys, "key")
+            .withColumn("digest", digest).join(digests, "digest")
+            .groupBy("row", "doc_id", "licence")
+            .agg(F.max("whole").alias("whole"),
+                 (F.count_if(~F.col("whole") & ~F.col("several"))
+                  + F.max((~F.col("whole") & F.col("several")).cast("int"))).alias("n_lines"))
+            .groupBy("doc_id", "licence")
+            .agg(F.max("whole").alias("whole"), F.sum("n_lines").alias("n_lines")))
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -274,12 +274,15 @@ def test_whole_licences_and_headers(spark):
     rows += [(20, f"MIT License\n\nCopyright (c) 2020 Someone\n\n{mit}"),
              (21, "code\n" + " ".join(mit.split()) + "\nmore code"),
              (22, "# " + licences.HEADERS["Apache-2.0"][0].replace("\n", "\n# ") + "\ncode"),
-             (23, "/* It is " + licences.HEADERS["GPL-3.0"][0] + " */")]
+             (23, "/* It is " + licences.HEADERS["GPL-3.0"][0] + " */"),
+             (24, f"{mit[:300]} {mit} {rows[names.index('ISC')][1]} {mit}"), (25, mit[:-20])]
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"),
                                  licences.known_licences(spark)).collect()
     assert sorted((r.doc_id, r.licence, r.whole) for r in got) == [
         *((k, name, True) for k, name in enumerate(names)), (20, "MIT", True),
-        (21, "MIT", False), (22, "Apache-2.0", False), (23, "GPL-3.0", False)]
+        (21, "MIT", False), (22, "Apache-2.0", False), (23, "GPL-3.0", False),
+        (24, "ISC", False), (24, "MIT", False)]
+    assert {r.n_lines for r in got} == {1}
 
 
 @pytest.mark.parametrize("block_bytes", [2_000, language_model.BLOCK_BYTES])
