@@ -62,12 +62,13 @@ def canonical(text: Column) -> Column:
     return text
 
 
-def _words(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+def _lines(form: Column) -> Column:
+    """The lines of a canonical text that have words."""
+    return F.filter(F.transform(F.split(form, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def _digest(text: Column) -> Column:
-    return F.sha2(_words(text), 256)
+def _digest(words: Column) -> Column:
+    return F.sha2(words, 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -80,8 +81,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, text string")
 
 
-def _spaced(text: Column) -> Column:
-    return F.concat(F.lit(" "), _words(text), F.lit(" "))
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
 
 
 def _start(run: Column) -> Column:
@@ -105,12 +106,12 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     document is cut where one of them may start, by its first words; as many
     characters as such a text has are then digested from there.
     """
-    forms = stored(known.select("licence", canonical(F.col("text")).alias("form"))
-                   .where(F.length(_words(F.col("form"))) > 0)
-                   .select("licence", _digest(F.col("form")).alias("digest"),
-                           _spaced(F.col("form")).alias("run"),
-                           F.trim("form").contains("\n").alias("several")).distinct(),
-                   "licence-forms")
+    forms = stored(known.select("licence", _lines(canonical(F.col("text"))).alias("lines"))
+                   .where(F.size("lines") > 0)
+                   .select("licence", F.array_join("lines", " ").alias("words"),
+                           (F.size("lines") > 1).alias("several"))
+                   .select("licence", "several", _digest(F.col("words")).alias("digest"),
+                           _spaced(F.col("words")).alias("run")).distinct(), "licence-forms")
     runs = (forms.where(F.col("several") & (F.size(F.split("run", " ")) >= START_WORDS + 2))
             .withColumn("start", _start(F.col("run"))))
     # The known texts alone decide where to cut, and how many pieces the longest covers.
@@ -125,27 +126,27 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         .distinct(), "licence-keys"))
     digests = shipped_if_small(stored(
         forms.select("licence", "digest", "several")
-        .unionByName(runs.select("licence", F.sha2("run", 256).alias("digest"), "several"))
+        .unionByName(runs.select("licence", _digest(F.col("run")).alias("digest"), "several"))
         .groupBy("licence", "digest").agg(F.min("several").alias("several")), "licence-digests"))
 
     def part(whole: bool, key: Column, run: Column) -> Column:
         return F.struct(F.lit(whole).alias("whole"), key.alias("key"), run.alias("run"))
 
     no_run = F.lit(None).cast("string")
-    lines = F.filter(F.split("form", r"\n+"), lambda line: F.length(F.trim(line)) > 0)
     cut = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                       canonical(F.col("text")).alias("form"))
-           .select("row", "doc_id", "form", F.transform(
-               F.split(_spaced(F.col("form")), cuts),
+                       _lines(canonical(F.col("text"))).alias("lines"))
+           .select("row", "doc_id", "lines", F.array_join("lines", " ").alias("words"))
+           .select("row", "doc_id", "lines", "words", F.transform(
+               F.split(_spaced(F.col("words")), cuts),
                lambda piece: F.substring(piece, 1, longest)).alias("pieces")))
     begun = F.transform("pieces", lambda piece, k: F.substring(
         F.array_join(F.slice("pieces", k + 1, F.lit(pieces)), ""), 1, longest))
     found = cut.select("row", "doc_id", F.explode(F.concat(
-        F.array(part(True, _digest(F.col("form")), no_run)),
-        F.transform(lines, lambda line: part(False, _digest(line), no_run)),
+        F.array(part(True, _digest(F.col("words")), no_run)),
+        F.transform("lines", lambda line: part(False, _digest(line), no_run)),
         F.transform(begun, lambda run: part(False, _start(run), run)))).alias("part"))
     digest = F.when(F.col("length").isNull(), F.col("key")).otherwise(
-        F.sha2(F.expr("substring(run, 1, length)"), 256))
+        _digest(F.expr("substring(run, 1, length)")))
     return (found.select("row", "doc_id", "part.*").join(keys, "key")
             .withColumn("digest", digest).join(digests, "digest")
             .groupBy("row", "doc_id", "licence")
