@@ -64,7 +64,8 @@ def canonical(text: Column) -> Column:
 
 def _lines(form: Column) -> Column:
     """The lines of a canonical text that have words."""
-    return F.filter(F.transform(F.split(form, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    lines = F.transform(F.split(form, "\n"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: line != "")
 
 
 def _digest(words: Column) -> Column:
