@@ -23,7 +23,7 @@ from deskpulse.plans import (
 )
 from deskpulse.plans import tickets_by_area as tba
 from deskpulse.session import checkpoint_root
-from deskpulse.sources import snapshot
+from deskpulse.sources import archive, snapshot
 from deskpulse.sources.tables import read_parquet_tables
 
 
@@ -359,6 +359,20 @@ def technician_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return status_history.technician_outcomes(_t(spark, root))
 
 
+def published_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    return status_history.published_report_changes(_t(spark, root))
+
+
+def ticket_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from deskpulse.plans import trends
+
+    return trends.ticket_surge_alerts(_t(spark, root))
+
+
+def archive_old_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return archive.archive_old_tickets(_t(spark, root), run_folder(spark, "ticket_archive"))
+
+
 # Stored facts, exact exports and page positions.
 def build_report_facts(spark: SparkSession, root: str) -> DataFrame:
     return report_facts.build_report_facts(_t(spark, root), run_folder(spark, "report_facts"))

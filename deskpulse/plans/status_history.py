@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.constants import CLOSED_STATUS, DEFAULT_END, DEFAULT_START
-from deskpulse.functions.params import parse_date, parse_instant
+from deskpulse.functions.params import parse_date, parse_instant, parse_statuses
 from deskpulse.functions.scalar import hours, instant
 from deskpulse.operators.relational import answered_surveys, without_tickets
 from deskpulse.operators.status_log import (
     in_order,
     is_open,
     is_solved,
+    latest_status,
     log_entries,
     only_changes,
     status_before,
@@ -32,6 +33,7 @@ from deskpulse.session import materialize
 from deskpulse.sources.tables import HelpdeskTables
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15)
+PUBLISHED = dt.datetime(2026, 1, 1)
 
 
 def _inputs(tables: HelpdeskTables | ReportInputs) -> ReportInputs:
@@ -191,6 +193,41 @@ def technician_outcomes(tables: HelpdeskTables | ReportInputs) -> DataFrame:
         "media")
 
 
+def published_report_changes(tables: HelpdeskTables | ReportInputs, start: object = DEFAULT_START,
+                             end: object = DEFAULT_END, status: object = CLOSED_STATUS,
+                             as_of: object = PUBLISHED) -> DataFrame:
+    """Why tickets-by-area counts published at `as_of` differ from today's.
+
+    Columns groups_id, grupo_requisitante, categoria_nivel2, tickets_then,
+    tickets_now, recorded_late (count now, recorded since), moved_in (other
+    tickets that came into the status since), moved_out (left it since).  A
+    ticket counted then if it was recorded and its last status change before
+    `as_of` had put it into the status.  Groups, areas and deletions are today's.
+    """
+    at, wanted = parse_instant(as_of), parse_statuses(status)
+    inp = _inputs(tables)
+    tickets = inp.tickets(parse_date(start, "start"), parse_date(end, "end"),
+                          columns=("status", "date_creation"))
+    was = latest_status(log_entries(inp.tables.status_log, before=at)).select(
+        "ticket_id", F.col("status").alias("was"))
+    recorded = F.col("date_creation") < instant(at)
+    no = F.lit(False)
+    counted = (tickets.join(was, "ticket_id", "left")
+               .withColumn("now", F.coalesce(F.col("status").isin(*wanted), no))
+               .withColumn("then", F.coalesce(recorded & F.col("was").isin(*wanted), no))
+               .withColumn("late", F.coalesce(~recorded, no)).where("now OR then"))
+    links = inp.counted_links(inp.with_area(counted, "left").select(
+        "ticket_id", inp.area_text().alias("area"), "now", "then", "late"))
+    now, then, late = F.col("now"), F.col("then"), F.col("late")
+    return links.dropDuplicates(["ticket_id", "groups_id"]).groupBy(
+        "groups_id", F.col("group_name").alias("grupo_requisitante"),
+        F.col("area").alias("categoria_nivel2")).agg(
+        F.count_if(then).alias("tickets_then"), F.count_if(now).alias("tickets_now"),
+        F.count_if(now & ~then & late).alias("recorded_late"),
+        F.count_if(now & ~then & ~late).alias("moved_in"),
+        F.count_if(then & ~now).alias("moved_out"))
+
+
 # Log entries once each, with the entry before and after them.
 _LOG = """log AS (
   SELECT *, lag(new_status) OVER per_ticket AS previous, lead(date_mod) OVER per_ticket AS next_time
@@ -262,3 +299,20 @@ SELECT users_id, count(*) AS solvings, count(*) FILTER (came_back) AS came_back,
        coalesce(any_value(r.surveys), 0) AS surveys, any_value(r.media) AS media
 FROM solvings LEFT JOIN rated r USING (users_id)
 WHERE users_id <> 0 GROUP BY users_id"""
+
+
+PUBLISHED_REPORT_CHANGES_SQL = q.with_ctes(
+    *q.REPORT_CTES, q.report_rows(q.in_range("t.date"), ", t.status, t.date_creation"), """marked AS (
+  SELECT r.*, coalesce(r.status = 6, FALSE) AS is_now, coalesce(was = 6, FALSE)
+         AND coalesce(date_creation < TIMESTAMP '2026-01-01', FALSE) AS was_then,
+         coalesce(date_creation >= TIMESTAMP '2026-01-01', FALSE) AS late
+  FROM report_rows r LEFT JOIN (
+    SELECT tickets_id, arg_max(new_status, (date_mod, id)) AS was FROM status_log
+    WHERE date_mod < TIMESTAMP '2026-01-01' GROUP BY tickets_id) ON tickets_id = ticket_id
+)""") + """
+SELECT groups_id, group_name, area,
+       count(DISTINCT ticket_id) FILTER (was_then), count(DISTINCT ticket_id) FILTER (is_now),
+       count(DISTINCT ticket_id) FILTER (is_now AND NOT was_then AND late),
+       count(DISTINCT ticket_id) FILTER (is_now AND NOT was_then AND NOT late),
+       count(DISTINCT ticket_id) FILTER (was_then AND NOT is_now)
+FROM marked WHERE is_now OR was_then GROUP BY groups_id, group_name, area"""

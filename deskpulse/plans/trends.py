@@ -12,11 +12,15 @@ from deskpulse.functions.params import parse_date
 from deskpulse.functions.scalar import day_start, month_start
 from deskpulse.plans import sql_fragments as q
 from deskpulse.plans.common import ReportInputs
+from deskpulse.session import materialize
 from deskpulse.sources.tables import HelpdeskTables
 
 # Age buckets of open tickets, in whole days since opening: label, lowest age.
 AGE_BUCKETS = (("0-7", 0), ("8-30", 8), ("31-90", 31), ("91+", 91))
 
+# Weeks before a day with which it is compared.
+SURGE_WEEKS = 8
+
 DEFAULT_AS_OF = dt.date(2026, 3, 15)
 
 
@@ -178,3 +182,46 @@ LEFT JOIN main_group mg ON mg.users_id = l.users_id
 LEFT JOIN user_groups g ON g.id = mg.groups_id
 LEFT JOIN users u ON u.id = l.users_id
 GROUP BY l.users_id, g.id, g.name, u.is_active"""
+
+
+
+def ticket_surge_alerts(tables: HelpdeskTables | ReportInputs, least: int = 3) -> DataFrame:
+    """Days on which an area received unusually many tickets, as in an outage.
+
+    Columns day, area, tickets, usual.  A day is compared with the same weekday
+    of the eight weeks before it, whose mean is `usual`; days without tickets
+    count as zero.  It is a surge if it has at least `least` tickets and lies
+    more than three standard deviations above that mean.  The first eight weeks
+    of the history are not judged.
+
+    Tickets are counted per area and day first; only these counts are compared,
+    in whole numbers, so that exactly three deviations are never a surge.
+    """
+    inp = _inputs(tables)
+    t = inp.with_area(inp.tickets(require_date=True, columns=["date"]), "left")
+    daily = materialize(t.groupBy(inp.area_text().alias("area"), F.to_date("date").alias("day"))
+                        .agg(F.count("*").alias("tickets")))
+    begin = daily.agg(F.min("day")).first()[0]
+    weeks = (Window.partitionBy("area", F.weekday("day")).orderBy(F.unix_date("day"))
+             .rangeBetween(-SURGE_WEEKS * 7, -1))
+    before = F.coalesce(F.sum("tickets").over(weeks), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("tickets") * F.col("tickets")).over(weeks), F.lit(0))
+    above = SURGE_WEEKS * F.col("tickets") - F.col("before")
+    spread = SURGE_WEEKS * F.col("squares") - F.col("before") * F.col("before")
+    return (daily.withColumn("before", before).withColumn("squares", squares)
+            .where((F.col("tickets") >= least) & (above > 0) & (above * above > 9 * spread)
+                   & (F.datediff("day", F.lit(begin)) >= SURGE_WEEKS * 7))
+            .select("day", "area", "tickets", (F.col("before") / SURGE_WEEKS).alias("usual")))
+
+
+TICKET_SURGE_ALERTS_SQL = q.with_ctes(q.ANCESTORS, q.AREA_MAP, f"""daily AS (
+  SELECT coalesce(am.l2_name, {q.FALLBACK_SQL}) AS area, CAST(t.date AS DATE) AS day, count(*) AS n
+  FROM tickets t LEFT JOIN area_map am ON am.cat_id = t.itilcategories_id
+  WHERE t.is_deleted = 0 AND t.date IS NOT NULL GROUP BY ALL
+)""") + """
+SELECT d.day, d.area, d.n AS tickets, avg(coalesce(b.n, 0)) AS usual
+FROM daily d CROSS JOIN range(1, 9) weeks(k)
+LEFT JOIN daily b ON b.area = d.area AND b.day = d.day - CAST(7 * k AS INTEGER)
+WHERE d.n >= 3 AND d.day >= (SELECT min(day) FROM daily) + 56
+GROUP BY d.day, d.area, d.n
+HAVING d.n > avg(coalesce(b.n, 0)) + 3 * stddev_pop(coalesce(b.n, 0)) + 1e-9"""

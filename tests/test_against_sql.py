@@ -21,6 +21,7 @@ from deskpulse.plans import (
     trends,
 )
 from deskpulse.plans import tickets_by_area as tba
+from deskpulse.sources import archive
 from tests.conftest import duck_over, normalise
 
 CASES = {
@@ -102,6 +103,10 @@ CASES = {
     "ticket_status_journeys": (jobs.ticket_status_journeys,
                                status_history.TICKET_STATUS_JOURNEYS_SQL),
     "technician_outcomes": (jobs.technician_outcomes, status_history.TECHNICIAN_OUTCOMES_SQL),
+    "published_report_changes": (jobs.published_report_changes,
+                                 status_history.PUBLISHED_REPORT_CHANGES_SQL),
+    "ticket_surge_alerts": (jobs.ticket_surge_alerts, trends.TICKET_SURGE_ALERTS_SQL),
+    "archive_old_tickets": (jobs.archive_old_tickets, archive.ARCHIVE_OLD_TICKETS_SQL),
     "build_report_facts": (jobs.build_report_facts, report_facts.REPORT_FACTS_SQL),
     "satisfaction_export_bytes": (jobs.satisfaction_export_bytes,
                                   exports.SATISFACTION_EXPORT_RECORDS_SQL),
