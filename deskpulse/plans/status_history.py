@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.constants import CLOSED_STATUS, DEFAULT_END, DEFAULT_START
 from deskpulse.functions.params import parse_date, parse_instant, parse_statuses
-from deskpulse.functions.scalar import hours, instant
+from deskpulse.functions.scalar import exact_sum, hours, instant
 from deskpulse.operators.relational import answered_surveys, without_tickets
 from deskpulse.operators.status_log import (
     in_order,
@@ -112,7 +112,7 @@ def time_in_status_by_area(tables: HelpdeskTables | ReportInputs, as_of: object
     until = F.coalesce(F.lead("date_mod").over(in_order()), instant(at))
     spent = (entries.withColumn("spent", F.timestamp_diff("MICROSECOND", F.col("date_mod"), until))
              .groupBy("ticket_id", "area", "status").agg(F.sum("spent").alias("spent")))
-    total = hours(F.sum("spent"))
+    total = hours(exact_sum(F.col("spent")))
     return spent.groupBy("area", "status").agg(
         F.count("*").alias("tickets"), total.alias("total_hours"),
         (total / F.count("*")).alias("mean_hours"))
@@ -152,7 +152,7 @@ def ticket_status_journeys(tables: HelpdeskTables | ReportInputs) -> DataFrame:
     journeys = materialize(tickets.select(
         F.concat_ws(" > ", F.col("steps.status").cast("array<string>")).alias("journey"),
         took.alias("took")).groupBy("journey").agg(F.count("*").alias("tickets"),
-                                                   F.sum("took").alias("took")))
+                                                   exact_sum(F.col("took")).alias("took")))
     counted = journeys.agg(F.sum("tickets")).first()[0]
     return journeys.select("journey", "tickets", (F.col("tickets") / F.lit(counted)).alias("share"),
                            (hours(F.col("took")) / F.col("tickets")).alias("mean_hours"))

@@ -66,6 +66,20 @@ def test_time_in_status(tables):
                    (OTHER, 4): (1, 50.0, 50.0), (OTHER, 6): (1, 34.0, 34.0)}
 
 
+def test_times_whose_sum_exceeds_a_long(spark):
+    count, first = 60, dt.datetime(1, 1, 2)
+    log = [dict(id=2 * i + n, tickets_id=i, date_mod=when, new_status=status)
+           for i in range(count) for n, (when, status) in enumerate(
+               [(first, 1), (dt.datetime(9998, 1, 1), 6)])]
+    tables = make_tables(spark, {
+        "tickets": [dict(id=i, is_deleted=0) for i in range(count)], "status_log": log})
+    hours = (dt.datetime(9998, 1, 1) - first) / dt.timedelta(hours=1)
+    [new, _] = normalise(history.time_in_status_by_area(tables, "9999-01-01").collect())
+    assert new == (OTHER, 1, count, pytest.approx(count * hours), pytest.approx(hours))
+    [journey] = history.ticket_status_journeys(tables).collect()
+    assert tuple(journey) == ("1 > 6", count, 1.0, pytest.approx(hours))
+
+
 def test_reopened(tables):
     assert normalise(history.reopened_tickets_by_area(tables).collect()) == normalise(
         [("ORG > IT", 2, 1, 1, 0.5), (OTHER, 1, 0, 0, 0.0)])
