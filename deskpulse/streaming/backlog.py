@@ -2,7 +2,9 @@
 
 Entries of the status log arrive late, out of order and more than once.  The
 stream's state keeps, for every ticket, the newest entry seen so far; an entry
-changes something only if it is newer.  What leaves the state is not the entries
+changes something only if it is newer.  Tickets with neighbouring ids share one
+piece of state, so that a batch is worked off by arrays and not ticket by ticket.
+What leaves the state is not the entries
 but the few tickets that opened or were solved, so a batch costs what it changes:
 these tickets meet their rows of the ticket snapshot, of which only the touched
 range of ids is read, and add to or take from their area's number.
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +34,31 @@ from deskpulse.sources.tables import HelpdeskTables
 TOTALS = "area string, open_tickets bigint"
 
 
-def newest_entry(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
-                 ) -> Iterator[pd.DataFrame]:
-    """Keep a ticket's newest (time, id, status); say +1 when it opened, -1 when it no longer is."""
-    before = newest = state.get if state.exists else (-2 ** 63, -2 ** 63, 0)
+# Neighbouring ticket ids that share one piece of state.
+TICKETS_TOGETHER = 1_000
+
+ENTRY = ["ticket_id", "time", "id", "status"]
+
+
+def newest_of_each(entries: np.ndarray) -> np.ndarray:
+    """Of rows (ticket, time, id, status) the newest of each ticket, by ticket."""
+    entries = entries[np.lexsort(entries.T[::-1])]
+    return entries[np.append(entries[1:, 0] != entries[:-1, 0], True)[:len(entries)]]
+
+
+def newest_entries(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+                   ) -> Iterator[pd.DataFrame]:
+    """Keep the tickets' newest entries; say +1 for one that opened, -1 for one no longer open."""
+    before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(ENTRY))
+    newest = before
     for rows in batches:
-        newest = max(newest, *zip(rows["time"].tolist(), rows["id"].tolist(),
-                                  rows["status"].tolist()))
-    if newest != before:
-        state.update(newest)
-        change = (newest[2] in OPEN_STATUSES) - (before[2] in OPEN_STATUSES)
-        if change:
-            yield pd.DataFrame({"ticket_id": [key[0]], "change": [change]})
+        newest = newest_of_each(np.concatenate([newest, rows[ENTRY].to_numpy(np.int64)]))
+    if not np.array_equal(newest, before):
+        state.update((newest.tobytes(),))
+        change = np.isin(newest[:, 3], OPEN_STATUSES).astype(np.int32)
+        change[np.searchsorted(newest[:, 0], before[:, 0])] -= np.isin(before[:, 3], OPEN_STATUSES)
+        moved = change != 0
+        yield pd.DataFrame({"ticket_id": newest[moved, 0], "change": change[moved]})
 
 
 def _folder(result_path: str, batch_id: int) -> str:
@@ -87,11 +103,15 @@ def open_tickets_stream(spark: SparkSession, tables: HelpdeskTables, source: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    entries = reader.parquet(source).select(
-        F.col("tickets_id").alias("ticket_id"), "id", F.col("new_status").alias("status"),
-        F.timestamp_diff("MICROSECOND", epoch, F.col("date_mod")).alias("time"))
-    changes = entries.groupBy("ticket_id").applyInPandasWithState(
-        newest_entry, "ticket_id long, change int", "time long, id long, status int", "update",
+    known = reader.parquet(source).where(F.col("tickets_id").isNotNull())
+    entries = known.select(
+        F.floor(F.col("tickets_id") / TICKETS_TOGETHER).alias("together"),
+        F.col("tickets_id").alias("ticket_id"), F.coalesce("id", F.lit(-1)).alias("id"),
+        F.coalesce("new_status", F.lit(0)).cast("long").alias("status"),
+        F.coalesce(F.timestamp_diff("MICROSECOND", epoch, F.col("date_mod")), F.lit(-2 ** 63))
+        .alias("time"))
+    changes = entries.groupBy("together").applyInPandasWithState(
+        newest_entries, "ticket_id long, change int", "newest binary", "update",
         GroupStateTimeout.NoTimeout)
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(

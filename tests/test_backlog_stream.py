@@ -44,6 +44,23 @@ def test_late_entries_and_counts_that_go_down(spark, scratch):
     assert after((14, 2, 12, 6), (15, 4, 13, 6)) == {}
 
 
+def test_tickets_are_not_worked_off_one_by_one(spark, scratch, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    work = backlog.newest_entries
+
+    def counted(key, batches, state):
+        calls.add(1)
+        yield from work(key, batches, state)
+
+    monkeypatch.setattr(backlog, "newest_entries", counted)
+    tables = make_tables(spark, {"tickets": [dict(id=i, is_deleted=0) for i in range(3000)]})
+    land(spark, f"{scratch}/in", [(i, i, 5, 1 + i % 6) for i in range(3000)])
+    got = backlog.open_tickets_stream(spark, tables, f"{scratch}/in", f"{scratch}/ck",
+                                      f"{scratch}/out")
+    assert [r.open_tickets for r in got.collect()] == [2000]
+    assert calls.value <= 10
+
+
 def test_a_batch_that_runs_again_counts_once(spark, scratch):
     tables = make_tables(spark, {"tickets": [dict(id=i, is_deleted=0) for i in (1, 2, 3)]})
     inp = ReportInputs(tables)
