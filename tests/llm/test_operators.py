@@ -364,6 +364,36 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(right) > 100 and sum(right) / len(right) > 0.97
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Insults made up for the test; the second one is in few documents, late in hash order.
+    late = F.xxhash64("doc_id") > int(0.7 * 2 ** 63)
+    toxic = F.col("doc_id") % 5 != 0
+    docs = spark.range(10_000).withColumnRenamed("id", "doc_id").withColumns({
+        "text": F.concat(F.lit("a letter about "), F.when(~toxic, "gardens").when(late, "quimpo")
+                         .otherwise("blarf")),
+        "lang": F.lit("en")})
+    model = toxicity.train_on(docs, docs.select("doc_id", toxic.cast("int").alias("toxic")))
+    assert model.score("a letter about gardens") < 0.5
+    assert model.score("a letter about blarf") > 0.5
+    assert model.score("a letter about quimpo") > 0.5
+
+
+def test_labelled_documents_are_the_same_by_either_join(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    labels = spark.range(0, 6000, 2).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic")
+    known = labels.where("crc32(string(doc_id)) % 5 != 0").count()
+    monkeypatch.setattr(toxicity, "LESSON", 300)
+    found = []
+    for bound in (100_000, 0):
+        monkeypatch.setattr(toxicity, "MAX_BROADCAST_ROWS", bound)
+        rows = toxicity.labelled_documents(docs, labels).collect()
+        found.append(sorted(tuple(r) for r in rows))
+        assert len({r.lesson for r in rows}) == -(-known // 300)
+    assert found[0] == found[1]
+    assert len(found[0]) == docs.where("doc_id % 2 = 0 AND crc32(string(doc_id)) % 5 != 0").count()
+
+
 def test_empty_tables(spark, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
     assert passages.keep_first_passages(nothing).count() == 0
